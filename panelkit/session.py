@@ -80,3 +80,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 200_000, *,
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``panelkit`` importable in Python workers (once per session).
+
+    Operators that run pandas code inside tasks refer to helpers of this
+    package; the package is zipped and added with ``addPyFile`` so that
+    executors on any machine can import it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="panelkit-py-"), "panelkit.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("panelkit", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
