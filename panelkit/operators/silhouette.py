@@ -52,8 +52,12 @@ def distance_sums(points: DataFrame, vector: Sequence[str], labels: Sequence[str
 
     def sums(lhs: pd.DataFrame, rhs: pd.DataFrame) -> pd.DataFrame:
         if lhs.empty or rhs.empty:
-            return pd.DataFrame({group: [], "labeling": [], point_id: [], "cluster": [],
-                                 "dist_sum": [], "members": []})
+            return pd.DataFrame({group: pd.Series([], dtype=object),
+                                 "labeling": pd.Series([], dtype=object),
+                                 point_id: pd.Series([], dtype=object),
+                                 "cluster": pd.Series([], dtype=np.int64),
+                                 "dist_sum": pd.Series([], dtype=np.float64),
+                                 "members": pd.Series([], dtype=np.int64)})
         a = lhs[vector].to_numpy(dtype=np.float64)
         b = rhs[vector].to_numpy(dtype=np.float64)
         dist = np.empty((len(a), len(b)))
@@ -68,16 +72,17 @@ def distance_sums(points: DataFrame, vector: Sequence[str], labels: Sequence[str
             total = dist @ onehot
             counts = onehot.sum(0)
             frames.append(pd.DataFrame({
-                group: np.repeat(lhs[group].to_numpy(), len(clusters)),
+                group: np.repeat(lhs[group].to_numpy(dtype=object), len(clusters)),
                 "labeling": lab,
-                point_id: np.repeat(lhs[point_id].to_numpy(), len(clusters)),
+                point_id: np.repeat(lhs[point_id].to_numpy(dtype=object), len(clusters)),
                 "cluster": np.tile(clusters, len(lhs)).astype(np.int64),
                 "dist_sum": total.reshape(-1),
                 "members": np.tile(counts, len(lhs)).astype(np.int64)}))
         return pd.concat(frames, ignore_index=True)
 
     gtype = dict(points.dtypes)[group]
-    schema = (f"{group} {gtype}, labeling string, {point_id} string, cluster bigint, "
+    ptype = dict(points.dtypes)[point_id]
+    schema = (f"{group} {gtype}, labeling string, {point_id} {ptype}, cluster bigint, "
               f"dist_sum double, members bigint")
     keys = [group, "_bi", "_bj"]
     partial = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(sums, schema)

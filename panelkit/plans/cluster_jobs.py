@@ -241,3 +241,40 @@ def dbscan_job(spark: SparkSession, source_dir: str, eps: float = 0.5,
     labels = dbscan(features.select("location", *vector), vector, eps, min_samples)
     return (features.select("location", "iso_code").join(labels, "location")
             .select("location", "iso_code", "cluster", "is_core"))
+
+
+# The seventeen fixed report dates offered by the dashboard's date pickers.
+REPORT_DATES = [
+    "2020-05-31", "2020-09-06", "2020-12-06", "2021-03-07", "2021-06-06", "2021-09-05",
+    "2021-12-05", "2022-03-06", "2022-06-05", "2022-09-04", "2022-12-25", "2023-03-05",
+    "2023-06-04", "2023-09-03", "2023-12-03", "2024-03-03", "2024-06-02",
+]
+
+
+def kmeans_by_date_job(spark: SparkSession, source_dir: str, k: int = 4,
+                       dates: Sequence[str] = REPORT_DATES) -> DataFrame:
+    """k-means of the units as they stood on each report date, all dates in the same passes."""
+    from panelkit.operators.clustering import kmeans_by_group
+    days = [as_date(d) for d in dates]
+    panel = read_panel(spark, source_dir, dates=days)
+    feats = present = feat.present_features(panel.columns, None)
+    rows = panel.select(*feat.ID_COLUMNS, "date", *present).dropna(subset=feats)
+    zs = []
+    # z-scores are taken within each date: mean and population std per date
+    from pyspark.sql import Window
+    w = Window.partitionBy("date")
+    for f in feats:
+        std = F.stddev_pop(f).over(w)
+        zs.append(F.when(std > 0, (F.col(f) - F.avg(f).over(w)) / std).otherwise(F.lit(0.0))
+                  .alias(feat.z_name(f)))
+    table = rows.select(*feat.ID_COLUMNS, "date", *present, *zs)
+    result = kmeans_by_group(table, "date", k)
+    grid = spark.createDataFrame([(d,) for d in days], "date date")
+    return (grid.join(result, "date", "left")
+            .select("date", F.coalesce("points", F.lit(0)).cast("long").alias("points"),
+                    "inertia", "silhouette").orderBy("date"))
+
+
+def compare_methods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from panelkit.operators.clustering import compare_methods
+    return compare_methods(_features(spark, source_dir))
