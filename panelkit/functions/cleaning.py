@@ -75,6 +75,8 @@ def is_date_text(c: str | Column) -> Column:
 def lenient_date(c: str | Column) -> Column:
     """Parse an exact yyyy-MM-dd calendar day; anything else becomes null.
 
-    Missing tokens never match the pattern, so they become null as well."""
+    Missing tokens never match the pattern, so they become null as well.  Once
+    the text has the exact shape, the built-in cast parses it and rejects
+    impossible days such as 2021-02-30."""
     x = _col(c)
-    return F.when(x.rlike(DATE_PATTERN), F.try_to_date(x, "yyyy-MM-dd"))
+    return F.when(x.rlike(DATE_PATTERN), x.try_cast("date"))

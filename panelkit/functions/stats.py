@@ -74,3 +74,11 @@ def fill_empty_groups(groups: DataFrame, stats: DataFrame, keys: Sequence[str])
     """Left-join statistics onto a fixed set of groups; empty groups get n = 0."""
     out = groups.join(stats, list(keys), "left")
     return out.withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+
+
+def sort_small(df: DataFrame, *cols) -> DataFrame:
+    """Order a result whose size is bounded by the calendar or by parameters
+    (one row per date, bin or offset).  Gathering it into one partition and
+    sorting there avoids the sampling job of a global range sort; use only
+    where the row count does not grow with the data."""
+    return df.repartition(1).sortWithinPartitions(*cols)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.scaling import RATE_METRICS, per_million_guarded, per_million_plain
-from panelkit.functions.stats import describe, fill_empty_groups, valid_quantile
+from panelkit.functions.stats import describe, fill_empty_groups, sort_small, valid_quantile
 from panelkit.session import bounded_broadcast, materialize
 
 SUMMARY_COLUMNS = ["n", "mean", "median", "min", "max", "std", "mad"]
@@ -78,7 +78,7 @@ def distribution_histogram(values: DataFrame, bins: int = 50) -> DataFrame:
                     (F.lit(lo0) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
                     (F.lit(lo0) + F.col("bin") * F.lit(width)).alias("hi"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
-            .orderBy("bin"))
+            .transform(lambda d: sort_small(d, "bin")))
 
 
 def _pearson(a: F.Column, b: F.Column):
@@ -137,7 +137,7 @@ def quantile_bands(values: DataFrame, q=0.9, approx: bool = False) -> DataFrame:
                          F.greatest(F.col("mean") - std, F.lit(0.0)).alias("lower"),
                          (F.col("mean") + std).alias("upper"),
                          "p25", "median", "p75", pq.alias("pq"))
-            .orderBy("date"))
+            .transform(lambda d: sort_small(d, "date")))
 
 
 def distinct_reporters_approx(panel: DataFrame, exact_below: int = 150,
@@ -158,4 +158,4 @@ def distinct_reporters_approx(panel: DataFrame, exact_below: int = 150,
              .groupBy("date").agg(F.count(F.lit(1)).alias("exact")))
     return (estimate.join(exact, "date", "left")
             .select("date", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("reporters"))
-            .orderBy("date"))
+            .transform(lambda d: sort_small(d, "date")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.scaling import (RATE_METRICS, per_million_guarded,
                                         per_million_plain)
+from panelkit.functions.stats import sort_small
 from panelkit.session import materialize
 from panelkit.sources.panel import PANEL_COLUMNS
 
@@ -37,8 +38,7 @@ def entity_directory(panel: DataFrame) -> DataFrame:
 
 
 def distinct_dates(panel: DataFrame) -> DataFrame:
-    return (panel.select("date").where(F.col("date").isNotNull())
-            .distinct().orderBy("date"))
+    return sort_small(panel.select("date").where(F.col("date").isNotNull()).distinct(), "date")
 
 
 def active_dates(panel: DataFrame, metric: str = "new_cases") -> DataFrame:
@@ -47,7 +47,7 @@ def active_dates(panel: DataFrame, metric: str = "new_cases") -> DataFrame:
             .groupBy("date")
             .agg(F.sum(metric).alias("new_cases_sum"), F.count(metric).alias("_n"))
             .where((F.col("_n") > 0) & (F.col("new_cases_sum") != 0))
-            .select("date", "new_cases_sum").orderBy("date"))
+            .select("date", "new_cases_sum").transform(lambda d: sort_small(d, "date")))
 
 
 def ordered_panel(panel: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.scaling import per_million_plain
-from panelkit.functions.stats import describe, fill_empty_groups
+from panelkit.functions.stats import describe, fill_empty_groups, sort_small
 from panelkit.session import bounded_broadcast, materialize
 
 OFFSETS = (-2, -1, 0, 1, 2)
@@ -55,7 +55,8 @@ def weekly_comparison(rows: DataFrame, metric: str, anchor: dt.date, delta: int
     values = _with_offsets(comparison_values(rows, metric, per_million, include_rollups), dates)
     stats = describe(values, ["offset", "date"])
     grid = _offset_frame(rows.sparkSession, dates)
-    return fill_empty_groups(grid, stats, ["offset", "date"]).select(*COMPARISON_COLUMNS).orderBy("offset")
+    return sort_small(fill_empty_groups(grid, stats, ["offset", "date"]).select(*COMPARISON_COLUMNS),
+                      "offset")
 
 
 def _fences(values: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def box_summary(rows: DataFrame, metric: str, anchor: dt.date, delta: int = 1,
     return (fences.join(whiskers, "offset")
             .select("offset", "date", "n", "q1", "median", "q3", "lower_whisker",
                     "upper_whisker", "mean", "std", F.col("n_outliers").cast("long"))
-            .orderBy("offset"))
+            .transform(lambda d: sort_small(d, "offset")))
 
 
 def box_points(rows: DataFrame, metric: str, anchor: dt.date, delta: int = 1,
@@ -123,4 +124,4 @@ def weekly_comparison_all_anchors(panel: DataFrame, metric: str = "new_cases",
             .withColumn("date", F.date_add("anchor", F.col("offset") * 7 * int(delta)))
             .withColumn("offset", F.col("offset").cast("int")))
     return (fill_empty_groups(grid, stats, ["date"])
-            .select("anchor", *COMPARISON_COLUMNS).orderBy("anchor", "offset"))
+            .select("anchor", *COMPARISON_COLUMNS).transform(lambda d: sort_small(d, "anchor", "offset")))

@@ -18,7 +18,12 @@ from panelkit.sources.tables import read_corrections
 
 
 def panel_load_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
-    """Type the raw export and write it as the typed panel table."""
+    """Type the raw export and write it as the typed panel table.
+
+    Without ``output`` the session's typed table (written on first use) is
+    the result; with it, the typed rows are written there as well."""
+    if output is None:
+        return read_panel(spark, source_dir)
     return write_table(read_panel(spark, source_dir), spark, "typed_panel", output)
 
 

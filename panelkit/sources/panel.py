@@ -94,25 +94,55 @@ def panel_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/country_days.parquet"
 
 
+_TYPED_TABLES: dict[tuple, str] = {}
+
+
+def _source_signature(spark: SparkSession, path: str) -> tuple:
+    """Size, file count and modification time of a source path (file or folder)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return (summary.getLength(), summary.getFileCount(),
+            fs.getFileStatus(hpath).getModificationTime())
+
+
+def typed_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed panel of ``source_dir``, typed once per session and stored as Parquet.
+
+    The first call types the export (in parallel, see ``spread_scan``) and
+    writes it, sorted by date within each file so that date filters skip row
+    groups, to the shared work folder.  Later calls read that table while the
+    source is unchanged (same size, file count and modification time), so
+    filters on typed columns reach the scan as pushed filters.
+    """
+    from panelkit.session import new_table_path
+
+    path = panel_path(source_dir)
+    key = (id(spark.sparkContext), path, _source_signature(spark, path))
+    if key not in _TYPED_TABLES:
+        target = new_table_path(spark, "typed_panel")
+        (type_panel(spread_scan(read_raw_panel(spark, path)))
+         .sortWithinPartitions("date").write.mode("overwrite").parquet(target))
+        _TYPED_TABLES[key] = target
+    return spark.read.schema(TYPED_PANEL_SCHEMA).parquet(_TYPED_TABLES[key])
+
+
 def read_panel(spark: SparkSession, source_dir: str, *,
                dates: Iterable[str | dt.date] | None = None,
                iso_code: str | None = None) -> DataFrame:
     """The typed panel of ``source_dir``, optionally restricted on its keys.
 
     ``dates`` keeps rows whose date is one of the given days and ``iso_code``
-    rows of one exact code; both restrictions are pushed to the Parquet scan.
+    rows of one exact code; both restrictions are pushed to the Parquet scan
+    of the typed table.
     """
-    raw = read_raw_panel(spark, panel_path(source_dir))
+    panel = typed_panel_table(spark, source_dir)
     if dates is not None:
-        raw = raw.where(F.col("date").isin(sorted({_date_text(d) for d in dates})))
+        panel = panel.where(F.col("date").isin([as_date(d) for d in dates]))
     if iso_code is not None:
-        if iso_code in MISSING_TOKENS:
-            raw = raw.where(F.lit(False))
-        else:
-            raw = raw.where(F.col("iso_code") == F.lit(iso_code))
-    if dates is None and iso_code is None:
-        raw = spread_scan(raw)
-    return type_panel(raw)
+        panel = panel.where(F.col("iso_code") == F.lit(iso_code))
+    return panel
 
 
 def as_date(d: str | dt.date) -> dt.date:
