@@ -157,21 +157,23 @@ def correction_stream_upsert_job(spark: SparkSession, source_dir: str, table: st
 # ------------------------------------------------------- request activity
 
 def request_activity_stream_job(spark: SparkSession, source_dir: str, table: str | None = None,
-                                checkpoint: str | None = None, lateness: str = "3 days",
+                                checkpoint: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly request and session counts per view from the streamed request log.
 
-    Requests are de-duplicated by id within the lateness bound (a resent
-    request is an exact copy), stored as facts partitioned by day, and the
-    days a batch touches are recounted from the facts with exact distinct
-    counts, then written back with dynamic partition overwrite.
+    Each batch's requests (de-duplicated within the batch; a resent request is
+    an exact copy) are stored as facts partitioned by day, and the days the
+    batch touches are recounted from all facts with exact distinct counts,
+    then written back with dynamic partition overwrite.  No row is ever
+    dropped for lateness: a late row only makes its day be recounted, however
+    late it is, so the usual three-day bound needs no watermark state.
     """
     paths = stream_paths(spark, "request_activity", table, checkpoint)
     facts_root = f"{paths.table}/facts"
     counts_root = f"{paths.table}/counts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        facts = materialize(batch.select(
+        facts = materialize(batch.dropDuplicates(["request_id"]).select(
             F.date_trunc("hour", "requested_at").alias("hour"),
             F.lower(F.regexp_replace("view", r"^\s+|\s+$", "")).alias("view"),
             "request_id", "session_id").withColumn("day", F.to_date("hour")))
@@ -189,11 +191,7 @@ def request_activity_stream_job(spark: SparkSession, source_dir: str, table: str
          .partitionBy("day").parquet(counts_root))
 
     log = read_files(spark, source_dir, "view_requests", REQUESTS_SCHEMA, max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the wall-clock value is kept for hours.
-    deduped = (log.withColumn("_event", F.col("requested_at").cast("timestamp"))
-               .withWatermark("_event", lateness)
-               .dropDuplicatesWithinWatermark(["request_id"]))
-    run_until_caught_up(deduped.writeStream.foreachBatch(merge)
+    run_until_caught_up(log.writeStream.foreachBatch(merge)
                         .option("checkpointLocation", paths.checkpoint))
     if not path_exists(spark, counts_root):
         return spark.createDataFrame([], "hour timestamp_ntz, view string, requests bigint, sessions bigint")
