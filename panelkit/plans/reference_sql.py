@@ -46,7 +46,9 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for one job, typing CTEs included."""
-    body = (HERE / f"{name}.sql").read_text().strip().rstrip(";")
+    text = (HERE / f"{name}.sql").read_text()
+    body = "\n".join(line for line in text.splitlines()
+                     if not line.lstrip().startswith("--")).strip().rstrip(";")
     ctes = []
     if re.search(r"\btyped_panel\b", body):
         ctes.append(typing_cte("country_days", "typed_panel"))
