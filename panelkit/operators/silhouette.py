@@ -90,9 +90,54 @@ def distance_sums(points: DataFrame, vector: Sequence[str], labels: Sequence[str
             .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("members").alias("members")))
 
 
+def _silhouettes_in_task(points: DataFrame, vector: Sequence[str], labels: Sequence[str],
+                         group: str, point_id: str) -> DataFrame:
+    """Silhouettes of groups small enough for one task (one block), all labelings at once."""
+    vector, labels = list(vector), list(labels)
+
+    def scores(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[vector].to_numpy(dtype=np.float64)
+        dist = np.empty((len(x), len(x)))
+        for start in range(0, len(x), 256):
+            diff = x[start:start + 256, None, :] - x[None, :, :]
+            dist[start:start + 256] = np.sqrt((diff * diff).sum(axis=2))
+        frames = []
+        for lab in labels:
+            own = pdf[lab].to_numpy()
+            clusters, inverse = np.unique(own, return_inverse=True)
+            onehot = np.zeros((len(x), len(clusters)))
+            onehot[np.arange(len(x)), inverse] = 1.0
+            total = dist @ onehot
+            counts = onehot.sum(0)
+            own_n = counts[inverse]
+            a = np.where(own_n > 1, total[np.arange(len(x)), inverse] / np.maximum(own_n - 1, 1), 0.0)
+            mean_other = total / counts
+            mean_other[np.arange(len(x)), inverse] = np.inf
+            b = mean_other.min(axis=1) if len(clusters) > 1 else np.full(len(x), np.inf)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                s = np.where((own_n <= 1) | ~np.isfinite(b) | ((a == 0) & (b == 0)), 0.0,
+                             (b - a) / np.maximum(a, b))
+            frames.append(pd.DataFrame({group: pdf[group].to_numpy(dtype=object), "labeling": lab,
+                                        point_id: pdf[point_id].to_numpy(dtype=object),
+                                        "cluster": own.astype(np.int64), "silhouette": s}))
+        return pd.concat(frames, ignore_index=True)
+
+    gtype = dict(points.dtypes)[group]
+    ptype = dict(points.dtypes)[point_id]
+    schema = f"{group} {gtype}, labeling string, {point_id} {ptype}, cluster int, silhouette double"
+    return (points.select(group, point_id, *vector, *labels)
+            .groupBy(group).applyInPandas(scores, schema))
+
+
 def silhouette_values(points: DataFrame, vector: Sequence[str], labels: Sequence[str],
                       group: str = "_group", point_id: str = "location") -> DataFrame:
-    """Per (group, labeling, point): its cluster and silhouette s = (b - a) / max(a, b)."""
+    """Per (group, labeling, point): its cluster and silhouette s = (b - a) / max(a, b).
+
+    Groups that fit one block are scored inside one task each; larger point
+    sets go through the blocked distance sums."""
+    ship_package(points.sparkSession)
+    if _block_count(points, group) == 1:
+        return _silhouettes_in_task(points, vector, labels, group, point_id)
     sums = distance_sums(points, vector, labels, group, point_id)
     stacked = points.select(group, point_id, F.explode(F.array(*[
         F.struct(F.lit(lab).alias("labeling"), F.col(lab).cast("long").alias("own"))

@@ -218,3 +218,28 @@ def test_label_rules(spark, monkeypatch, high, low, label):
                                     "run_id long, cluster int, location string")
     got = prof.cluster_labels(members).first()["label"]
     assert got == label
+
+
+def test_distributed_passes_match_fixture(spark, monkeypatch):
+    from panelkit.operators import kmeans as km
+    monkeypatch.setattr(km, "LOCAL_MAX_POINTS", 0)
+    df = f4_frame(spark).drop("cluster")
+    got = {r["location"]: r["cluster"] for r in cl.kmeans_fixed(df, 3).collect()}
+    assert got == {f"p{i}": c for i, _, _, c in F4}
+    curve = {r["k"]: r["inertia"] for r in cl.inertia_curve(df, 3).collect()}
+    assert curve[2] == pytest.approx(77.666667, rel=1e-6)
+
+
+def test_local_and_distributed_fits_agree(spark, monkeypatch):
+    from panelkit.operators import kmeans as km
+    rng = np.random.default_rng(2)
+    pts = rng.normal(size=(80, 3))
+    rows = [(0, f"r{i:02d}", *map(float, p)) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "_group int, location string, a double, b double, c double")
+    points = km.prepare_points(df, ["a", "b", "c"])
+    specs = [(0, k, s, 1000 + 10 * k + s) for k in (2, 3, 4) for s in range(3)]
+    local = km.fit_candidates(points, ["a", "b", "c"], specs)
+    monkeypatch.setattr(km, "LOCAL_MAX_POINTS", 0)
+    dist = km.fit_candidates(points, ["a", "b", "c"], specs)
+    for a, b in zip(local, dist):
+        assert a.inertia == pytest.approx(b.inertia, rel=1e-9)
