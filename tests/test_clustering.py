@@ -157,15 +157,23 @@ def brute_dbscan(points, names, eps, min_samples):
     return labels, {names[i]: bool(core[i]) for i in range(len(pts))}
 
 
+@pytest.fixture(params=["in_task", "grid"])
+def dbscan_mode(request, monkeypatch):
+    from panelkit.operators import dbscan as db
+    if request.param == "grid":
+        monkeypatch.setattr(db, "LOCAL_MAX_POINTS", 0)
+    return request.param
+
+
 @pytest.mark.parametrize("eps,cores", [(1.5, {0, 1, 2, 3, 4, 5}), (1.0, {0, 3})])
-def test_dbscan_fixture(spark, eps, cores):
+def test_dbscan_fixture(spark, dbscan_mode, eps, cores):
     df = f4_frame(spark).select("location", "x", "y")
     got = {r["location"]: (r["cluster"], r["is_core"]) for r in dbscan(df, ["x", "y"], eps, 3).collect()}
     assert {k: v[0] for k, v in got.items()} == {f"p{i}": c if c != 2 else -1 for i, _, _, c in F4}
     assert {int(k[1:]) for k, v in got.items() if v[1]} == cores
 
 
-def test_dbscan_equals_brute_force(spark):
+def test_dbscan_equals_brute_force(spark, dbscan_mode):
     rng = np.random.default_rng(5)
     pts = np.vstack([rng.normal(size=(40, 4)) * 0.3, rng.normal(size=(40, 4)) * 0.3 + 2,
                      rng.uniform(-3, 5, size=(20, 4))])
