@@ -12,41 +12,32 @@ from panelkit.sources.panel import PANEL_COLUMNS, TEXT_COLUMNS, spread_scan
 def panel_quality_report(raw: DataFrame) -> DataFrame:
     """Per column: null, missing-token, unparseable and valid cell counts.
 
-    A first projection parses every cell once; one aggregation then computes
-    all 31 x 3 counts, which are unpivoted into one row per column.
+    Each cell is classified once (0 null, 1 token, 2 unparseable, 3 valid) in a
+    projection; the 31 class codes of a row are unpivoted and counted by
+    (column, class) with a map-side-combined aggregation, then pivoted into one
+    row per column.
     """
-    parsed = []
+    codes = []
     for c in PANEL_COLUMNS:
+        x = F.col(c)
         if c in TEXT_COLUMNS:
-            parsed.append(F.lit(True).alias(f"{c}__ok"))
+            ok = F.lit(True)
         elif c == "date":
-            parsed.append(lenient_date(c).isNotNull().alias(f"{c}__ok"))
-        else:
-            parsed.append(parse_number(c).alias(f"{c}__num"))
-    step = spread_scan(raw).select(*PANEL_COLUMNS, *parsed)
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    for c in PANEL_COLUMNS:
-        x = F.col(c)
-        token = x.isin(MISSING_TOKENS)
-        if c in TEXT_COLUMNS or c == "date":
-            ok = F.col(f"{c}__ok")
+            ok = lenient_date(c).isNotNull()
         else:
-            ok = finite(f"{c}__num").isNotNull()
-        invalid = F.lit(False) if c in TEXT_COLUMNS else ~token & ~ok
-        aggs += [F.count_if(x.isNull()).alias(f"{c}__null"),
-                 F.count_if(x.isNotNull() & token).alias(f"{c}__token"),
-                 F.count_if(x.isNotNull() & invalid).alias(f"{c}__invalid")]
-    wide = step.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__null").alias("null_cells"),
-                 F.col(f"{c}__token").alias("token_cells"),
-                 F.col(f"{c}__invalid").alias("invalid_cells"))
-        for c in PANEL_COLUMNS]))
-    long = wide.select("total_rows", rows.alias("r")).select(
-        "r.column_name", "total_rows", "r.null_cells", "r.token_cells", "r.invalid_cells")
-    return long.withColumn(
-        "valid_cells",
-        F.col("total_rows") - F.col("null_cells") - F.col("token_cells") - F.col("invalid_cells"))
+            ok = finite(parse_number(c)).isNotNull()
+        code = (F.when(x.isNull(), 0).when(x.isin(MISSING_TOKENS), 1)
+                .when(~ok, 2).otherwise(3))
+        codes.append(F.struct(F.lit(c).alias("column_name"), code.alias("cls")))
+    cells = spread_scan(raw).select(F.explode(F.array(*codes)).alias("cell"))
+    counts = cells.groupBy("cell.column_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("cell.cls") == 0).alias("null_cells"),
+        F.count_if(F.col("cell.cls") == 1).alias("token_cells"),
+        F.count_if(F.col("cell.cls") == 2).alias("invalid_cells"),
+        F.count_if(F.col("cell.cls") == 3).alias("valid_cells"))
+    return counts.select("column_name", "total_rows", "null_cells", "token_cells", "invalid_cells",
+                         "valid_cells")
 
 
 def duplicate_report(panel: DataFrame) -> DataFrame:

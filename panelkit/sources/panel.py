@@ -69,12 +69,15 @@ def spread_scan(raw: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer tasks than the session's parallelism.
 
     An export written as a single row group is read by one task; typing its
-    cells is then serial.  Many-file tables keep their natural split.
+    cells is then serial.  Many-file tables keep their natural split.  Rows are
+    hash-partitioned on all their cells (cheaper than a round-robin split,
+    which sorts every row first to stay deterministic); only exact copies of
+    one row share a partition.
     """
     spark = raw.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < parallelism:
-        return raw.repartition(parallelism)
+        return raw.repartition(parallelism, F.xxhash64(*raw.columns))
     return raw
 
 
