@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.features import DEFAULT_FEATURES, z_name
-from panelkit.session import bounded_broadcast
+from panelkit.session import bounded_broadcast, materialize
 
 HEADLINE_FEATURES = ["total_cases_per_million", "total_deaths_per_million", "gdp_per_capita",
                      "human_development_index"]
@@ -61,9 +61,13 @@ def feature_ratios(assigned: DataFrame, features: Sequence[str] = DEFAULT_FEATUR
 
 
 def distinctive_features(assigned: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,
-                         top: int | None = 3) -> DataFrame:
-    """High (ratio > 1.3) and low (< 0.7) features per cluster, ranked by |ratio - 1|."""
-    ratios = feature_ratios(assigned, features)
+                         top: int | None = 3, ratios: DataFrame | None = None) -> DataFrame:
+    """High (ratio > 1.3) and low (< 0.7) features per cluster, ranked by |ratio - 1|.
+
+    ``ratios`` may pass an already computed ``feature_ratios`` table."""
+    if ratios is None:
+        ratios = feature_ratios(assigned, features)
+    ratios = ratios.where(F.col("feature").isin(list(features)))
     side = (F.when(F.col("ratio") > HIGH_RATIO, F.lit("high"))
             .when(F.col("ratio") < LOW_RATIO, F.lit("low")))
     sided = ratios.withColumn("side", side).where(F.col("side").isNotNull())
@@ -75,9 +79,12 @@ def distinctive_features(assigned: DataFrame, features: Sequence[str] = DEFAULT_
     return ranked.select("run_id", "cluster", "side", "rank", "feature", "ratio")
 
 
-def cluster_key_stats(assigned: DataFrame, features: Sequence[str] = HEADLINE_FEATURES) -> DataFrame:
+def cluster_key_stats(assigned: DataFrame, features: Sequence[str] = HEADLINE_FEATURES,
+                      ratios: DataFrame | None = None) -> DataFrame:
     present = [f for f in features if f in assigned.columns]
-    return feature_ratios(assigned, present).select(
+    if ratios is None:
+        ratios = feature_ratios(assigned, present)
+    return ratios.where(F.col("feature").isin(present)).select(
         "run_id", "cluster", "feature", "cluster_mean", "global_mean", "ratio")
 
 
@@ -109,7 +116,8 @@ def _ranked_list(side: str) -> F.Column:
 
 
 def cluster_labels(assigned: DataFrame, catalog: DataFrame | None = None,
-                   features: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
+                   features: Sequence[str] = DEFAULT_FEATURES,
+                   ratios: DataFrame | None = None) -> DataFrame:
     """A readable description of each cluster from its high and low features and size.
 
     Rules, applied in this order to the full ranked lists:
@@ -118,7 +126,7 @@ def cluster_labels(assigned: DataFrame, catalog: DataFrame | None = None,
     'dense', 'good' / 'poor coverage' (fully vaccinated per hundred).  When no
     rule fires, the first two high and two low features are named instead.
     """
-    lists = (distinctive_features(assigned, features, top=None)
+    lists = (distinctive_features(assigned, features, top=None, ratios=ratios)
              .groupBy("run_id", "cluster")
              .agg(_ranked_list("high").alias("high"), _ranked_list("low").alias("low")))
     sizes = cluster_sizes(assigned)
@@ -168,15 +176,18 @@ def cluster_profiles(assigned: DataFrame, catalog: DataFrame | None = None,
     headline statistics and centroid.  Every collected list has a fixed bound
     (five members, three features per side, one entry per feature)."""
     keys = ["run_id", "cluster"]
+    assigned = materialize(assigned)
+    wanted = list(dict.fromkeys([*features, *[f for f in HEADLINE_FEATURES if f in assigned.columns]]))
+    ratios = materialize(feature_ratios(assigned, wanted))
     sizes = cluster_sizes(assigned)
-    labels = cluster_labels(assigned, catalog, features)
+    labels = cluster_labels(assigned, catalog, features, ratios=ratios)
     members = (cluster_representatives(assigned).groupBy(*keys)
                .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "location"))),
                                 lambda s: s["location"]).alias("members")))
-    top = distinctive_features(assigned, features)
+    top = distinctive_features(assigned, features, ratios=ratios)
     sides = top.groupBy(*keys).agg(_ranked_list("high").alias("distinctive_high"),
                                    _ranked_list("low").alias("distinctive_low"))
-    stats = (cluster_key_stats(assigned).groupBy(*keys)
+    stats = (cluster_key_stats(assigned, ratios=ratios).groupBy(*keys)
              .agg(F.map_from_entries(F.collect_list(F.struct(
                  "feature", F.struct("cluster_mean", "global_mean", "ratio")))).alias("key_stats")))
     centroid = (cluster_centroids(assigned, features).groupBy(*keys)

@@ -77,24 +77,27 @@ def quantile_bands_stream_job(spark: SparkSession, source_dir: str, q=0.9,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain per-date quantile bands of total cases while panel rows stream in.
 
-    Each batch stores its band values under ``values/batch_id=N/date=D``, then
-    recomputes the bands of exactly the dates it touched from the values of
-    all batches so far, read with partition pruning on date.  Exact quantiles
-    need a date's values, and only touched dates are recounted.
+    Each batch stores its band values under ``values/batch_id=N/month=M``,
+    then recomputes the bands of exactly the dates it touched from the values
+    of all batches so far, read with partition pruning on month.  Exact
+    quantiles need a date's values, and only touched dates are recounted.
     """
     paths = stream_paths(spark, "quantile_bands", table, checkpoint)
     values_root = f"{paths.table}/values"
     bands_root = f"{paths.table}/bands"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        values = band_values(type_panel(batch), per_million)
-        (values.write.mode("overwrite").partitionBy("date")
+        values = materialize(band_values(type_panel(batch), per_million)
+                             .withColumn("month", F.date_format("date", "yyyy-MM")))
+        (values.write.mode("overwrite").partitionBy("month")
          .parquet(f"{values_root}/batch_id={batch_id}"))
         touched = [r["date"] for r in values.select("date").distinct().collect()]
+        months = sorted({d.strftime("%Y-%m") for d in touched})
         prev = version_before(spark, bands_root, batch_id)
         old = spark.read.parquet(f"{bands_root}/batch_id={prev}") if prev is not None else None
         if touched:
-            stored = spark.read.parquet(values_root).where(F.col("batch_id") <= batch_id)
+            stored = spark.read.parquet(values_root).where(
+                (F.col("batch_id") <= batch_id) & F.col("month").isin(months))
             fresh = quantile_bands(stored.where(F.col("date").isin(touched)).select("date", "value"), q)
             kept = old.where(~F.col("date").isin(touched)) if old is not None else None
             new = fresh if kept is None else kept.unionByName(fresh)
