@@ -27,6 +27,12 @@ def panel_load_job(spark: SparkSession, source_dir: str, output: str | None = No
     return write_table(read_panel(spark, source_dir), spark, "typed_panel", output)
 
 
+def csv_load_job(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """Type a CSV export (every cell read as text) and write it as a typed panel table."""
+    from panelkit.sources.panel import read_csv_export, type_panel
+    return write_table(type_panel(read_csv_export(spark, csv_path)), spark, "typed_panel", output)
+
+
 def panel_quality_report_job(spark: SparkSession, source_dir: str,
                              output: str | None = None) -> DataFrame:
     report = panel_quality_report(read_raw_panel(spark, panel_path(source_dir)))

@@ -57,3 +57,18 @@ def test_quality_counts_add_up(spark):
     assert by_name["total_deaths"]["token_cells"] == 3  # 'NA' and two empty cells
     assert by_name["continent"]["token_cells"] == 1
     assert not math.isnan(by_name["iso_code"]["valid_cells"])
+
+
+def test_csv_export_reads_as_text(spark, tmp_path):
+    from panelkit.sources.panel import read_csv_export, type_panel
+    from tests.panel_fixture import F1_CSV
+    # made-up rows; one quoted cell holds a thousands separator
+    path = tmp_path / "export.csv"
+    path.write_text(F1_CSV.replace("AAA,North,Alda,2021-01-03,100,", 'AAA,North,Alda,2021-01-03,"1,100",') + "\n")
+    typed = type_panel(read_csv_export(spark, str(path)))
+    rows = typed.collect()
+    assert len(rows) == 9
+    first = [r for r in rows if r["iso_code"] == "AAA" and r["date"] and r["date"].day == 3][0]
+    assert first["total_cases"] is None  # "1,100" is not a decimal number
+    cora = [r for r in rows if r["location"] == "Cora"][0]
+    assert cora["total_deaths"] is None and cora["population"] == 0.0
