@@ -20,12 +20,27 @@ from panelkit.sources.tables import first_run_id, read_assignments, read_catalog
 
 # ---------------------------------------------------------------- features
 
+_FEATURE_TABLES: dict[tuple, DataFrame] = {}
+
+
 def prepare_features_job(spark: SparkSession, source_dir: str,
                          features: Sequence[str] | None = None,
                          date: str | dt.date | None = None, missing: str = "drop") -> DataFrame:
+    """The persisted clustering feature table, built once per session and source version.
+
+    Every clustering job of a session reads the same checkpointed table, so
+    z-scores are identical across jobs and the snapshot is computed once.
+    """
+    from panelkit.sources.panel import _source_signature, panel_path
+
     d = None if date is None else as_date(date)
-    panel = read_panel(spark, source_dir, dates=None if d is None else [d])
-    return feat.prepare_features(panel, features, d, missing)
+    path = panel_path(source_dir)
+    key = (id(spark.sparkContext), path, _source_signature(spark, path),
+           None if features is None else tuple(features), d, missing)
+    if key not in _FEATURE_TABLES:
+        panel = read_panel(spark, source_dir, dates=None if d is None else [d])
+        _FEATURE_TABLES[key] = feat.prepare_features(panel, features, d, missing)
+    return _FEATURE_TABLES[key]
 
 
 def median_impute_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,8 +272,8 @@ def kmeans_by_date_job(spark: SparkSession, source_dir: str, k: int = 4,
     from panelkit.operators.clustering import kmeans_by_group
     days = [as_date(d) for d in dates]
     panel = read_panel(spark, source_dir, dates=days)
-    feats = present = feat.present_features(panel.columns, None)
-    rows = panel.select(*feat.ID_COLUMNS, "date", *present).dropna(subset=feats)
+    feats = feat.present_features(panel.columns, None)
+    rows = panel.select(*feat.ID_COLUMNS, "date", *feats).dropna(subset=feats)
     zs = []
     # z-scores are taken within each date: mean and population std per date
     from pyspark.sql import Window
@@ -267,7 +282,7 @@ def kmeans_by_date_job(spark: SparkSession, source_dir: str, k: int = 4,
         std = F.stddev_pop(f).over(w)
         zs.append(F.when(std > 0, (F.col(f) - F.avg(f).over(w)) / std).otherwise(F.lit(0.0))
                   .alias(feat.z_name(f)))
-    table = rows.select(*feat.ID_COLUMNS, "date", *present, *zs)
+    table = rows.select(*feat.ID_COLUMNS, "date", *feats, *zs)
     result = kmeans_by_group(table, "date", k)
     grid = spark.createDataFrame([(d,) for d in days], "date date")
     return (grid.join(result, "date", "left")
