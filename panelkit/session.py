@@ -42,6 +42,14 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[key]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop-supported file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work folder for one written table."""
     return f"{work_dir(spark)}/panelkit-tables/{name}-{uuid.uuid4().hex[:12]}"

@@ -125,22 +125,28 @@ def _source_signature(spark: SparkSession, path: str) -> tuple:
 
 
 def typed_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed panel of ``source_dir``, typed once per session and stored as Parquet.
-
-    The first call types the export (in parallel, see ``spread_scan``) and
-    writes it, sorted by date within each file so that date filters skip row
-    groups, to the shared work folder.  Later calls read that table while the
-    source is unchanged (same size, file count and modification time), so
-    filters on typed columns reach the scan as pushed filters.
+    """The typed panel of ``source_dir``, typed once and stored as Parquet.
+
+    The typed table lives in the shared work folder under a name derived from
+    the source path and its size, file count and modification time, so every
+    session (and every job of a cluster) reuses it until the export changes.
+    It is written by the first reader: the export is typed in parallel (see
+    ``spread_scan``) and sorted by date within each file, so that date filters
+    skip row groups; filters on typed columns reach the scan as pushed filters.
     """
-    from panelkit.session import new_table_path
+    import hashlib
+
+    from panelkit.session import path_exists, work_dir
 
     path = panel_path(source_dir)
-    key = (id(spark.sparkContext), path, _source_signature(spark, path))
+    signature = _source_signature(spark, path)
+    key = (id(spark.sparkContext), path, signature)
     if key not in _TYPED_TABLES:
-        target = new_table_path(spark, "typed_panel")
-        (type_panel(spread_scan(read_raw_panel(spark, path)))
-         .sortWithinPartitions("date").write.mode("overwrite").parquet(target))
+        digest = hashlib.sha1(repr((path, signature)).encode()).hexdigest()[:20]
+        target = f"{work_dir(spark)}/panelkit-typed/{digest}"
+        if not path_exists(spark, f"{target}/_SUCCESS"):
+            (type_panel(spread_scan(read_raw_panel(spark, path)))
+             .sortWithinPartitions("date").write.mode("overwrite").parquet(target))
         _TYPED_TABLES[key] = target
     return spark.read.schema(TYPED_PANEL_SCHEMA).parquet(_TYPED_TABLES[key])
 

@@ -57,8 +57,8 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    from panelkit.session import path_exists as exists
+    return exists(spark, path)
 
 
 def versions(spark: SparkSession, root: str) -> list[int]:
