@@ -186,3 +186,29 @@ def cumulative_decrease_check(panel: DataFrame,
         F.lag("value").over(w).alias("previous_value"))
     return (with_prev.where(F.col("value") < F.col("previous_value"))
             .withColumn("drop", F.col("previous_value") - F.col("value")))
+
+
+def reporting_cadence(panel: DataFrame) -> DataFrame:
+    """How often each unit reports and whether it stopped early.
+
+    Per code over its distinct dated rows: first and last date, number of
+    reporting dates, the median gap in days between consecutive dates, a
+    cadence ('daily' for a median gap of 1, 'weekly' for 7, 'single' for one
+    date, else 'irregular') and the days between its last report and the
+    panel's last date.  Repeated rows of a date are collapsed first, so the
+    per-code window sees one row per date.
+    """
+    days = panel.where(F.col("date").isNotNull()).select("iso_code", "date").distinct()
+    gaps = days.withColumn(
+        "_gap", F.datediff("date", F.lag("date").over(Window.partitionBy("iso_code").orderBy("date"))))
+    per_code = gaps.groupBy("iso_code").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("report_dates"), F.median("_gap").alias("median_gap_days"))
+    last = panel.agg(F.max("date").alias("d")).first()["d"]
+    cadence = (F.when(F.col("report_dates") == 1, F.lit("single"))
+               .when(F.col("median_gap_days") == 1, F.lit("daily"))
+               .when(F.col("median_gap_days") == 7, F.lit("weekly"))
+               .otherwise(F.lit("irregular")))
+    return per_code.select("iso_code", "first_date", "last_date", "report_dates", "median_gap_days",
+                           cadence.alias("cadence"),
+                           F.datediff(F.lit(last), F.col("last_date")).alias("days_since_last"))

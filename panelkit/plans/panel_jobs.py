@@ -108,3 +108,7 @@ def latest_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def first_attribute_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.first_attribute(read_panel(spark, source_dir))
+
+
+def reporting_cadence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.reporting_cadence(read_panel(spark, source_dir))
