@@ -124,12 +124,24 @@ def _source_signature(spark: SparkSession, path: str) -> tuple:
             fs.getFileStatus(hpath).getModificationTime())
 
 
+def _typing_code_digest() -> str:
+    """A digest of the typing rules' source, so changed rules never reuse an old table."""
+    import hashlib
+    import inspect
+
+    from panelkit.functions import cleaning
+
+    text = inspect.getsource(cleaning) + inspect.getsource(type_panel) + repr(PANEL_COLUMNS)
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
 def typed_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed panel of ``source_dir``, typed once and stored as Parquet.
 
     The typed table lives in the shared work folder under a name derived from
-    the source path and its size, file count and modification time, so every
-    session (and every job of a cluster) reuses it until the export changes.
+    the source path, its size, file count and modification time, and the
+    typing rules, so every session (and every job of a cluster) reuses it
+    until the export or the rules change.
     It is written by the first reader: the export is typed in parallel (see
     ``spread_scan``) and sorted by date within each file, so that date filters
     skip row groups; filters on typed columns reach the scan as pushed filters.
@@ -142,7 +154,7 @@ def typed_panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     signature = _source_signature(spark, path)
     key = (id(spark.sparkContext), path, signature)
     if key not in _TYPED_TABLES:
-        digest = hashlib.sha1(repr((path, signature)).encode()).hexdigest()[:20]
+        digest = hashlib.sha1(repr((path, signature, _typing_code_digest())).encode()).hexdigest()[:20]
         target = f"{work_dir(spark)}/panelkit-typed/{digest}"
         if not path_exists(spark, f"{target}/_SUCCESS"):
             (type_panel(spread_scan(read_raw_panel(spark, path)))
