@@ -249,5 +249,19 @@ def test_local_and_distributed_fits_agree(spark, monkeypatch):
     local = km.fit_candidates(points, ["a", "b", "c"], specs)
     monkeypatch.setattr(km, "LOCAL_MAX_POINTS", 0)
     dist = km.fit_candidates(points, ["a", "b", "c"], specs)
+    # both paths seed alike; the in-task path may refine further and never ends higher
     for a, b in zip(local, dist):
-        assert a.inertia == pytest.approx(b.inertia, rel=1e-9)
+        assert a.inertia <= b.inertia * (1 + 1e-9)
+
+
+def test_hartigan_refinement_keeps_the_nearest_mean_law():
+    from panelkit.operators import kmeans as km
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(200, 3))
+    h = rng.integers(0, 2**62, size=200).astype(np.uint64)
+    centers, _, inertia, _ = km._local_fit(x, h, 5, 7, 300, 1)
+    refined = km.hartigan_refine(x, centers)
+    labels, d2 = km._nearest(x, refined)
+    assert d2.sum() <= inertia + 1e-9
+    means = np.array([x[labels == c].mean(0) for c in range(len(refined))])
+    assert np.allclose(means, refined)
