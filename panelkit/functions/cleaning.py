@@ -23,7 +23,7 @@ MISSING_TOKENS = [
 NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # A date written exactly as yyyy-MM-dd.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -50,13 +50,16 @@ def similarity_edges(nodes: DataFrame, attribute: str = "human_development_index
             .select("src", "dst", F.col("score").alias("weight")))
 
 
-def similarity_nodes(nodes: DataFrame, edges: DataFrame,
-                     attribute: str = "human_development_index") -> DataFrame:
-    """Nodes with degree and weighted degree; isolated nodes keep 0."""
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("location"), "weight")
-    degrees = ends.groupBy("location").agg(F.count(F.lit(1)).alias("degree"),
-                                           F.sum("weight").alias("weighted_degree"))
-    return (nodes.join(degrees, "location", "left")
+def similarity_nodes(nodes: DataFrame, attribute: str = "human_development_index") -> DataFrame:
+    """Nodes with degree and weighted degree; isolated nodes keep 0.
+
+    Degrees follow from how many nodes share each attribute value, so no edge
+    is listed.  A node's cell with itself, of the highest score, is taken off.
+    """
+    counts = nodes.groupBy(F.col(attribute).alias("v2")).agg(F.count(F.lit(1)).alias("c"))
+    degrees = (value_pairs(nodes, attribute).join(counts, "v2").groupBy(F.col("v1").alias(attribute))
+               .agg((F.sum("c") - 1).alias("degree"), (F.sum(F.col("c") * F.col("score")) - 5).alias("weighted_degree")))
+    return (nodes.join(degrees, attribute, "left")
             .select("location", attribute,
                     F.coalesce(F.col("degree"), F.lit(0)).cast("long").alias("degree"),
                     F.coalesce(F.col("weighted_degree"), F.lit(0)).cast("long").alias("weighted_degree")))

@@ -41,8 +41,9 @@ def distance_sums(points: DataFrame, vector: Sequence[str], labels: Sequence[str
     ship_package(points.sparkSession)
     blocks = _block_count(points, group)
     cols = [group, point_id, *vector, *labels]
-    base = points.select(*cols).withColumn("_blk", F.pmod(F.xxhash64(point_id), F.lit(blocks)))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    base = points.select(*cols).withColumn("_blk", F.pmod(F.xxhash64(point_id), F.lit(blocks)).cast("bigint"))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
+    # Both sides name blocks by bigint: equal numbers of other types hash apart.
     # Fresh aliases on both sides keep the two views of one table distinct.
     left = base.select(*[F.col(c).alias(c) for c in cols], F.col("_blk").alias("_bi"),
                        others.alias("_bj"))

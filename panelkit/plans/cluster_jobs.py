@@ -79,7 +79,7 @@ def similarity_edges_job(spark: SparkSession, source_dir: str, output: str | Non
 
 def similarity_nodes_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     nodes = graph_nodes(spark, source_dir)
-    table = graph.similarity_nodes(nodes, graph.similarity_edges(nodes))
+    table = graph.similarity_nodes(nodes)
     return write_table(table, spark, "similarity_nodes", output)
 
 

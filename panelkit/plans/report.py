@@ -106,7 +106,7 @@ def static_report(spark: SparkSession, panel: DataFrame) -> dict[str, DataFrame]
     nodes = ops.first_attribute(panel)
     edges = graph.similarity_edges(nodes)
     out["similarity_edges"] = edges
-    out["similarity_nodes"] = graph.similarity_nodes(nodes, edges)
+    out["similarity_nodes"] = graph.similarity_nodes(nodes)
     return out
 
 

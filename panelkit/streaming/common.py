@@ -33,9 +33,15 @@ def stream_paths(spark: SparkSession, name: str, table: str | None = None,
 
 def read_files(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in a folder (``<table>*.parquet``)."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream one table: the part files of ``<table>.parquet`` if that is a
+    folder, else the files ``<table>*.parquet`` as they arrive."""
+    reader = spark.readStream.schema(schema)
+    own = f"{folder}/{table}.parquet"
+    fs, own_path = _fs(spark, own)
+    if fs.exists(own_path) and fs.getFileStatus(own_path).isDirectory():
+        folder = own
+    else:
+        reader = reader.option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

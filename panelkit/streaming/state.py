@@ -9,7 +9,7 @@ after a failure, or a row delivered twice, leaves the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators.distribution import band_values, quantile_bands, BAND_COLUMNS
@@ -159,6 +159,11 @@ def correction_stream_upsert_job(spark: SparkSession, source_dir: str, table: st
 
 # ------------------------------------------------------- request activity
 
+def _hour(column: str) -> Column:
+    """The hour of a timestamp without time zone, whatever zone the session has."""
+    return F.expr(f"{column} - make_dt_interval(0, 0, minute({column}), extract(SECOND FROM {column}))")
+
+
 def request_activity_stream_job(spark: SparkSession, source_dir: str, table: str | None = None,
                                 checkpoint: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -177,7 +182,7 @@ def request_activity_stream_job(spark: SparkSession, source_dir: str, table: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         facts = materialize(batch.dropDuplicates(["request_id"]).select(
-            F.date_trunc("hour", "requested_at").alias("hour"),
+            _hour("requested_at").alias("hour"),
             F.lower(F.regexp_replace("view", r"^\s+|\s+$", "")).alias("view"),
             "request_id", "session_id").withColumn("day", F.to_date("hour")))
         days = [r["day"] for r in facts.select("day").distinct().collect()]

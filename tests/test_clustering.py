@@ -265,3 +265,26 @@ def test_hartigan_refinement_keeps_the_nearest_mean_law():
     assert d2.sum() <= inertia + 1e-9
     means = np.array([x[labels == c].mean(0) for c in range(len(refined))])
     assert np.allclose(means, refined)
+
+
+def test_silhouettes_of_many_blocks_equal_brute_force(spark, monkeypatch):
+    from panelkit.operators import silhouette
+
+    monkeypatch.setattr(silhouette, "BLOCK_POINTS", 40)
+    rng = np.random.default_rng(8)
+    points, labels = rng.normal(size=(300, 2)), rng.integers(0, 3, 300)
+    rows = [(0, f"p{i}", float(x), float(y), int(c)) for i, ((x, y), c) in enumerate(zip(points, labels))]
+    df = spark.createDataFrame(rows, "_group int, location string, x double, y double, c int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r["location"]: r["silhouette"] for r in silhouette.silhouette_values(df, ["x", "y"], ["c"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert np.allclose([got[f"p{i}"] for i in range(300)], brute_silhouette(points, labels))
+
+
+def test_border_point_with_the_first_name_takes_the_smallest_cluster(spark, dbscan_mode):
+    places = {"a": 2.0, "b": 0.0, "c": 0.4, "d": 0.8, "e": 1.2, "f": 2.8, "g": 3.2, "h": 3.6, "i": 4.0}
+    df = spark.createDataFrame(list(places.items()), "location string, x double")
+    got = {r["location"]: (r["cluster"], r["is_core"]) for r in dbscan(df, ["x"], 0.81, 4).collect()}
+    assert got["a"] == (0, False) and got["c"][0] == 0 and got["g"][0] == 1

@@ -24,7 +24,7 @@ def test_fixture_graph(spark):
     counts = {r["score"]: r["cells"] for r in graph.score_counts(nodes).collect()}
     assert counts == {0: 4, 1: 2, 3: 4, 5: 6}
     degrees = {r["location"]: (r["degree"], r["weighted_degree"])
-               for r in graph.similarity_nodes(nodes, graph.similarity_edges(nodes)).collect()}
+               for r in graph.similarity_nodes(nodes).collect()}
     assert degrees["Dune"] == (1, 1) and degrees["Cora"] == (3, 7)
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result whatever the batch split, across restarts."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -92,7 +93,7 @@ def test_bands_stream_equals_batch(spark, small):
 
 def test_correction_stream_equals_batch_upsert(spark, small):
     files, live = staged(small, "panel_corrections", 3)
-    os.link(os.path.join(small, "country_days.parquet"), os.path.join(live, "country_days.parquet"))
+    shutil.copy(os.path.join(small, "country_days.parquet"), live)
     table = tempfile.mkdtemp(prefix="t-") + "/corrected"
     ckpt = tempfile.mkdtemp(prefix="c-")
     release(files[:1], live)
@@ -121,3 +122,11 @@ def test_activity_stream_equals_batch_counts(spark, small):
                 .groupBy("hour", "view").agg(F.count_distinct("request_id").alias("requests"),
                                              F.count_distinct("session_id").alias("sessions")))
     assert_same(out, expected.toPandas())
+
+
+def test_stream_reads_a_table_of_part_files(spark, small):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    log = spark.read.parquet(os.path.join(small, "view_requests.parquet"))
+    log.repartition(3).write.parquet(os.path.join(folder, "view_requests.parquet"))
+    from_parts = state.request_activity_stream_job(spark, folder)
+    assert_same(from_parts, state.request_activity_stream_job(spark, small).toPandas())
