@@ -1,24 +1,28 @@
 """Grouped descriptive statistics.
 
-``describe`` computes count, mean, sample standard deviation, extremes and
-exact linearly interpolated quantiles in one partial-plus-final aggregation,
-then the mean absolute deviation in a second pass.  The second pass joins the
-per-group means back to the values; the means table has one row per group, so
-it is materialised, its size checked, and broadcast when small.  Raw values are
-never shuffled: both passes aggregate map-side first, which keeps a group that
-holds a large share of the rows from landing whole in one task's input.
+``describe`` computes count, mean, sample standard deviation and extremes in one
+aggregation.  Exact quantiles come from ``exact_quantiles``, which narrows each
+group down to the few values around the wanted ranks, and the mean absolute
+deviation from a pass that joins the per-group means back to the values.  The
+joined tables have a few rows per group; their size is checked, and they are
+broadcast when small.  Every pass aggregates map-side first, so a group that
+holds a large share of the rows never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.session import bounded_broadcast, materialize
 
 QUARTILES = (("p25", 0.25), ("median", 0.5), ("p75", 0.75))
+#: Value ranges that a factor of two is divided into when ranks are located.
+RANGES_PER_DOUBLING = 256
 
 
 def valid_quantile(q) -> float | None:
@@ -34,6 +38,47 @@ def valid_quantile(q) -> float | None:
     return value
 
 
+def _value_range(x: Column) -> Column:
+    """A whole number that never falls as the finite value rises; neighbours differ by about 0.3%."""
+    size = F.floor(F.log2(F.abs(x)) * RANGES_PER_DOUBLING) + 1100 * RANGES_PER_DOUBLING
+    return F.when(x > 0, size).when(x < 0, -size).otherwise(F.lit(0).cast("long"))
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
+                    quantiles: Sequence[tuple[str, float]]) -> DataFrame:
+    """Linearly interpolated quantiles per group: the keys and one column per named quantile.
+
+    The first pass counts each group's values by value range and finds the
+    ranges that hold the wanted ranks.  The second one ranks only the distinct
+    values in those ranges.  Values must be finite; nulls and groups with a
+    null key are left out.
+    """
+    keys = list(keys)
+    x = F.col(value).cast("double")
+    v = values.where(F.col(value).isNotNull()).select(*keys, x.alias("_x"), _value_range(x).alias("_range"))
+    group = Window.partitionBy(*keys)
+    position = [(F.col("_total") - 1) * F.lit(float(p)) for _, p in quantiles]
+    ranks = [(F.floor(at), F.ceil(at)) for at in position]
+    below, upto = F.col("_upto") - F.col("_n"), F.col("_upto")
+    holds = lambda rank: (rank >= below) & (rank < upto)
+    ranges = (v.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_upto", F.sum("_n").over(group.orderBy("_range")))
+              .withColumn("_total", F.sum("_n").over(group))
+              .where(reduce(or_, [holds(rank) for pair in ranks for rank in pair]))
+              .select(*keys, "_range", "_total", below.alias("_before")))
+    near = (v.join(bounded_broadcast(ranges), [*keys, "_range"])
+            .groupBy(*keys, "_range", "_total", "_before", "_x").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_upto", F.col("_before") + F.sum("_n").over(
+                Window.partitionBy(*keys, "_range").orderBy("_x"))))
+    ends = near.groupBy(*keys, "_total").agg(*[
+        F.max(F.when(holds(rank), F.col("_x"))).alias(f"_{side}{i}")
+        for i, pair in enumerate(ranks) for side, rank in zip(("low", "high"), pair)])
+    return ends.select(*keys, *[
+        F.when(F.col(f"_low{i}") == F.col(f"_high{i}"), F.col(f"_low{i}"))
+        .otherwise((high - at) * F.col(f"_low{i}") + (at - low) * F.col(f"_high{i}")).alias(name)
+        for i, ((name, _), at, (low, high)) in enumerate(zip(quantiles, position, ranks))])
+
+
 def describe(values: DataFrame, keys: Sequence[str], value: str = "value", *,
              quantiles: Sequence[tuple[str, float]] = QUARTILES,
              mad: bool = True, approx: bool = False,
@@ -49,17 +94,12 @@ def describe(values: DataFrame, keys: Sequence[str], value: str = "value", *,
     x = F.col(value)
     aggs = [F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
             F.min(x).alias("min"), F.max(x).alias("max")]
-    if quantiles:
-        probs = F.array(*[F.lit(float(p)) for _, p in quantiles])
-        if approx:
-            aggs.append(F.percentile_approx(x, probs, approx_accuracy).alias("_q"))
-        else:
-            aggs.append(F.percentile(x, probs).alias("_q"))
+    if approx:
+        aggs += [F.percentile_approx(x, float(p), approx_accuracy).cast("double").alias(name)
+                 for name, p in quantiles]
     stats = v.groupBy(*keys).agg(*aggs)
-    if quantiles:
-        stats = stats.select(*keys, "n", "mean", "std", "min", "max",
-                             *[F.col("_q")[i].cast("double").alias(name)
-                               for i, (name, _) in enumerate(quantiles)])
+    if quantiles and not approx:
+        stats = stats.join(exact_quantiles(v, keys, value, quantiles), list(keys))
     if not mad:
         return stats
     stats = materialize(stats)

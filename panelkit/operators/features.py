@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelkit.operators.panel import latest_values
+from panelkit.functions.stats import exact_quantiles
 from panelkit.session import materialize
 
 # The six default clustering features, in their canonical order.
@@ -35,8 +36,10 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | N
     """Exact medians (mean of the two middle values for an even count)."""
     if not columns:
         return {}
-    row = df.agg(*[F.median(c).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("cell"))
+    medians = exact_quantiles(cells.select("cell.*"), ["column"], "value", [("median", 0.5)]).collect()
+    return dict.fromkeys(columns) | {row["column"]: row["median"] for row in medians}
 
 
 def median_impute(df: DataFrame, columns: Sequence[str]) -> DataFrame:
