@@ -89,3 +89,20 @@ def version_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
 def latest_version(spark: SparkSession, root: str) -> int | None:
     found = versions(spark, root)
     return found[-1] if found else None
+
+
+def newest_partitions(spark: SparkSession, root: str, before: int | None = None) -> dict[str, str]:
+    """The folder with each partition's latest committed content, by partition folder name.
+
+    For tables whose versions hold only the partitions that a batch changed.
+    ``before`` leaves out that batch and later ones.
+    """
+    newest = {}
+    for version in versions(spark, root):
+        if before is None or version < before:
+            fs, hpath = _fs(spark, f"{root}/batch_id={version}")
+            for status in fs.listStatus(hpath):
+                if status.isDirectory():
+                    name = status.getPath().getName()
+                    newest[name] = f"{root}/batch_id={version}/{name}"
+    return newest

@@ -16,10 +16,10 @@ from panelkit.operators.distribution import band_values, quantile_bands, BAND_CO
 from panelkit.operators.panel import SNAPSHOT_COLUMNS
 from panelkit.operators.upsert import UPSERT_COLUMNS, as_versions, latest_versions
 from panelkit.session import materialize
-from panelkit.sources.panel import PANEL_COLUMNS, RAW_PANEL_SCHEMA, type_panel
+from panelkit.sources.panel import RAW_PANEL_SCHEMA, read_panel, type_panel
 from panelkit.sources.tables import RAW_CORRECTIONS_SCHEMA, REQUESTS_SCHEMA
-from panelkit.streaming.common import (latest_version, path_exists, read_files,
-                                       run_until_caught_up, stream_paths, version_before)
+from panelkit.streaming.common import (latest_version, newest_partitions, path_exists, read_files,
+                                       run_until_caught_up, stream_paths, version_before, versions)
 
 SNAPSHOT_FIELDS = ["iso_code", "continent", *SNAPSHOT_COLUMNS]
 
@@ -125,36 +125,43 @@ def correction_stream_upsert_job(spark: SparkSession, source_dir: str, table: st
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply streamed corrections to the panel table, keeping each key's latest version.
 
-    The table is partitioned by month of date.  A batch re-ranks only the
-    months it touches: their current rows plus the batch's versions, reduced
-    with the same ranking as the batch merge, then written back with dynamic
-    partition overwrite.  The ranking is a maximum, so replaying a batch, a
-    repeated row or an old delivery arriving late cannot displace a newer one.
+    The table is partitioned by month of date, and a batch re-ranks only the
+    months it touches: their rows before the batch plus the batch's versions,
+    reduced with the same ranking as the batch merge.  They are written as a
+    new version beside the older ones, which stay as they are, so a crash at
+    any point loses nothing and a replayed batch writes the same version again.
+    A month's content is that of the latest version that holds it.
     """
     paths = stream_paths(spark, "corrected_panel", table, checkpoint)
     root = paths.table
     month = F.date_format("date", "yyyy-MM")
-    if not path_exists(spark, f"{root}/_SUCCESS"):
-        from panelkit.sources.panel import read_panel
-        start = latest_versions(as_versions(read_panel(spark, source_dir)))
-        start.withColumn("_month", month).write.mode("overwrite").partitionBy("_month").parquet(root)
+
+    def write_version(rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("month", month).write.mode("overwrite").partitionBy("month")
+         .parquet(f"{root}/batch_id={batch_id}"))
+
+    if not versions(spark, root):
+        write_version(latest_versions(as_versions(read_panel(spark, source_dir))), -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fixes = type_panel(batch, keep=("delivery_id", "delivered_at")).where(F.col("date").isNotNull())
         fixes = materialize(fixes)
-        months = [r["m"] for r in fixes.select(month.alias("m")).distinct().collect()]
+        months = {f"month={r['m']}" for r in fixes.select(month.alias("m")).distinct().collect()}
         if not months:
             return
-        current = spark.read.parquet(root).where(F.col("_month").isin(months)).drop("_month")
-        merged = materialize(latest_versions(as_versions(current, fixes)).withColumn("_month", month))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_month").parquet(root))
+        newest = newest_partitions(spark, root, before=batch_id)
+        touched = [newest[m] for m in sorted(months & newest.keys())]
+        current = spark.read.parquet(*touched) if touched else fixes.where(F.lit(False))
+        write_version(latest_versions(as_versions(current, fixes)), batch_id)
 
     rows = read_files(spark, source_dir, "panel_corrections", RAW_CORRECTIONS_SCHEMA,
                       max_files_per_trigger)
     run_until_caught_up(rows.writeStream.foreachBatch(merge)
                         .option("checkpointLocation", paths.checkpoint))
-    return spark.read.parquet(root).select(*UPSERT_COLUMNS)
+    newest = newest_partitions(spark, root)
+    if not newest:
+        return latest_versions(as_versions(read_panel(spark, source_dir)))
+    return spark.read.parquet(*newest.values()).select(*UPSERT_COLUMNS)
 
 
 # ------------------------------------------------------- request activity

@@ -106,6 +106,23 @@ def test_correction_stream_equals_batch_upsert(spark, small):
     assert_same(out, expected.toPandas())
 
 
+def test_correction_stream_survives_a_crash_while_writing(spark, small):
+    files, live = staged(small, "panel_corrections", 2)
+    shutil.copy(os.path.join(small, "country_days.parquet"), live)
+    table = tempfile.mkdtemp(prefix="t-") + "/corrected"
+    ckpt = tempfile.mkdtemp(prefix="c-")
+    release(files[:1], live)
+    first = state.correction_stream_upsert_job(spark, live, table=table, checkpoint=ckpt).toPandas()
+    # The next batch stopped halfway: its folder exists, part of a month is missing, nothing is committed.
+    part = next(name for name in sorted(os.listdir(f"{table}/batch_id=0")) if name.startswith("month="))
+    os.makedirs(f"{table}/batch_id=1/{part}")
+    assert_same(state.correction_stream_upsert_job(spark, live, table=table, checkpoint=ckpt), first)
+    release(files[1:], live)
+    out = state.correction_stream_upsert_job(spark, live, table=table, checkpoint=ckpt)
+    panel = type_panel(read_raw_panel(spark, os.path.join(small, "country_days.parquet")))
+    assert_same(out, panel_upsert(panel, read_corrections(spark, small)).select(*UPSERT_COLUMNS).toPandas())
+
+
 def test_activity_stream_equals_batch_counts(spark, small):
     files, live = staged(small, "view_requests", 3)
     table = tempfile.mkdtemp(prefix="t-") + "/activity"
