@@ -151,7 +151,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ordered = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
     packed = materialize(ordered.mapInArrow(_tokenise(tokenizer_file, end_id), "doc_ids binary, lengths binary, size bigint, ids binary"))
     counts = packed.select("size", "ids").mapInArrow(_count, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
-    counts.coalesce(1).write.parquet(os.path.join(folder, "counts"))
+    counts.write.parquet(os.path.join(folder, "counts"))
     write_binary(packed.mapInArrow(_encode(spark.sparkContext.broadcast(_read_counts(spark, folder))), "block binary"),
                  "block", os.path.join(folder, "files"), b"\n")
 
