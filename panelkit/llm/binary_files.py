@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_binary(rows: DataFrame, column: str, folder: str, terminator: bytes) -> None:
+def write_binary(rows: DataFrame, column: str, folder: str, terminator: bytes, folder_by: tuple[str, ...] = ()) -> None:
     """One file per partition with the rows' bytes in order, each followed by the terminator.
 
+    Rows that differ in the ``folder_by`` columns go to different files, in
+    folders named ``column=value``.  Sort the partitions by these columns first:
+    the writer sorts unsorted ones itself, which loses the order of the rows.
+
     The text writer stores bytes as they are and commits whole tasks, so lost
     executors and repeated attempts leave no partial or doubled files.
     """
-    (rows.select(F.col(column).cast("string")).write.option("encoding", "ISO-8859-1")
+    (rows.select(F.col(column).cast("string"), *folder_by).write.partitionBy(*folder_by).option("encoding", "ISO-8859-1")
      .option("lineSep", terminator.decode("ISO-8859-1")).text(folder))
 
 
