@@ -1,10 +1,11 @@
 """Secrets in text: known forms, and strings that pass a battery of randomness tests.
 
 Keys and passwords are drawn at random, ordinary identifiers are not.  Each long
-string of code characters is read in the encoding that its characters suggest
-and tested for an even use of the alphabet (chi-squared), for the number of runs
+string of code characters is read in the smallest alphabet that holds it and
+tested for an even use of the alphabet (chi-squared), for the number of runs
 above and below the middle of the alphabet, and for correlation between
-neighbours.  The three p-values are combined, and a step-up procedure within
+neighbours.  Alphabets list letters by their frequency in ordinary words: random
+keys pass in any order, while words stay at the front and fail all three tests.  The three p-values are combined, and a step-up procedure within
 each encoding and length decides which strings are too regular to be random.
 Judging each length by itself keeps the many short strings, on which the tests
 have little power, from setting the bar for long ones.
@@ -29,8 +30,17 @@ PATTERNS = {
 }
 #: The share of wrong decisions that is accepted among strings found too regular.
 FALSE_DISCOVERIES = 0.02
-_BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
-_HEX = "0123456789abcdef"
+_DIGITS = "0123456789"
+_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
+#: Alphabets of keys, each before those that contain it.
+ALPHABETS = (
+    ("decimal", _DIGITS),
+    ("hex", _DIGITS + "abcdef"), ("hex", _DIGITS + "ABCDEF"),
+    ("base32", _LETTERS + "234567"), ("base32", _LETTERS.upper() + "234567"),
+    ("base36", _LETTERS + _DIGITS), ("base36", _LETTERS.upper() + _DIGITS),
+    ("base62", _LETTERS + _LETTERS.upper() + _DIGITS),
+    ("base64", _LETTERS + _LETTERS.upper() + _DIGITS + "+/"),
+)
 #: p-values are counted in steps of a twentieth of a power of ten, up to this many.
 P_STEPS = 400
 
@@ -54,16 +64,18 @@ def _two_sided(z: Column) -> Column:
 
 def randomness(strings: DataFrame, column: str = "hit") -> DataFrame:
     """Adds ``encoding`` and ``p``: small if the string is too regular for random characters in it."""
-    is_hex = F.col(column).rlike(r"^([0-9a-f]+|[0-9A-F]+)$")
-    size = F.when(is_hex, 16.0).otherwise(64.0)
-    plain = F.when(is_hex, F.lower(column)).otherwise(F.regexp_replace(F.translate(column, "-_", "+/"), "=+", ""))
-    alphabet = F.when(is_hex, F.lit(_HEX)).otherwise(F.lit(_BASE64))
-    coded = (strings.withColumn("encoding", F.when(is_hex, "hex").otherwise("base64")).withColumn("__size", size)
-             .withColumn("__codes", F.transform(F.split(plain, ""), lambda c: (F.instr(alphabet, c) - 1).cast("double"))))
+    plain = F.regexp_replace(F.translate(column, "-_", "+/"), "=+", "")
+    chosen = lambda value: F.coalesce(*(F.when(plain.rlike(f"^[{letters}]*$"), F.lit(value(name, letters))) for name, letters in ALPHABETS))
+    coded = (strings.withColumn("encoding", chosen(lambda name, _: name)).withColumn("__alphabet", chosen(lambda _, letters: letters))
+             .withColumn("__size", F.length("__alphabet").cast("double"))
+             .withColumn("__codes", F.transform(F.split(plain, ""), lambda c: (F.instr(F.col("__alphabet"), c) - 1).cast("double"))))
     codes, size = F.col("__codes"), F.col("__size")
     n = F.greatest(F.size(codes), F.lit(2)).cast("double")
-    cells = [F.size(F.filter(codes, lambda c, k=k: F.floor(c * 8 / size) == k)) for k in range(8)]
-    uneven = sum(((cell - n / 8) * (cell - n / 8) for cell in cells), F.lit(0.0)) / (n / 8)
+    places = F.transform(codes, lambda c: F.floor(c * 8 / size))
+    cells = [F.size(places) - F.size(F.array_remove(places, k)) for k in range(8)]
+    # An alphabet whose size is no multiple of 8 has cells of different sizes.
+    expected = [n * (F.ceil((k + 1) * size / 8) - F.ceil(k * size / 8)) / size for k in range(8)]
+    uneven = sum(((cell - mean) * (cell - mean) / mean for cell, mean in zip(cells, expected)), F.lit(0.0))
     # The cube root of a chi-squared value over its 7 degrees of freedom is close to normal.
     z = (F.pow(uneven / 7, F.lit(1 / 3)) - (1 - 2 / 63)) / (2 / 63) ** 0.5
     p_even = F.when(z > 0, _two_sided(z) / 2).otherwise(1 - _two_sided(z) / 2)
@@ -75,7 +87,7 @@ def randomness(strings: DataFrame, column: str = "hit") -> DataFrame:
     product = F.aggregate(pairs, F.lit(0.0), lambda total, x: total + (x["a"] - middle) * (x["b"] - middle))
     p_serial = _two_sided(product / ((size * size - 1) / 12) / F.sqrt(n - 1))
     joint = -(F.log(p_even) + F.log(p_runs) + F.log(p_serial))
-    return coded.withColumn("p", F.exp(-joint) * (1 + joint + joint * joint / 2)).drop("__codes", "__size")
+    return coded.withColumn("p", F.exp(-joint) * (1 + joint + joint * joint / 2)).drop("__codes", "__size", "__alphabet")
 
 
 def _regular_below(tested: DataFrame) -> DataFrame:
@@ -110,8 +122,8 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     known = found.where(F.col("kind") < 3).where(
         (F.col("kind") == 0) & (F.length(F.regexp_extract("hit", PATTERNS["assign"], 2)) >= 8)
         | (F.col("kind") == 1) & (F.length("hit") >= 16) | (F.col("kind") == 2))
-    # Random codes of this length without a digit or without a letter are rare, words and numbers are not.
-    tested = (randomness(found.where(F.col("kind") == 3).where(F.col("hit").rlike("[0-9]") & F.col("hit").rlike("[A-Za-z]")))
+    # Random codes of this length without a digit are rare, words are not.
+    tested = (randomness(found.where(F.col("kind") == 3).where(F.col("hit").rlike("[0-9]")))
               .withColumn("length", F.floor(F.log2(F.length("hit").cast("double")) * 2).cast("int"))
               .withColumn("step", F.least(F.floor(-F.log10(F.greatest("p", F.lit(1e-30))) * 20), F.lit(P_STEPS)).cast("int")))
     tested = write_table(tested.select("row", "start", "kind", "end", "encoding", "length", "step"), docs.sparkSession, "tested-strings")
