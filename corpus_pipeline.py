@@ -27,17 +27,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return score_quality(docs, model, score_col="__score").where("__score >= 0.5").drop("__score")
 
 
+def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a stored unique ``__key``, since ids may be missing or repeated."""
+    return write_table(docs.withColumn("__key", F.monotonically_increasing_id()), spark, "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each near-duplicate group."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    # Rows that repeat an id and its text are copies too.
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    docs = _with_keys(spark, docs)
+    groups = near_duplicates(docs, id_col="__key").select(F.col("doc_id").alias("__key"), "component_id")
+    # A document without an id is kept only if its whole group has none.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))["__key"]
+    kept = docs.select("__key", "doc_id").join(groups, "__key").groupBy("component_id").agg(first.alias("__key")).select("__key")
+    # Rows that repeat an id and its text are copies too, even if the text is empty.
+    return docs.join(kept, "__key", "left_semi").drop("__key").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    docs = _with_keys(spark, docs)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(benchmark_matches(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = benchmark_matches(docs, items, id_col="__key").select(F.col("doc_id").alias("__key")).distinct()
+    return docs.join(leaks, "__key", "left_anti").drop("__key")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
