@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from panelkit.operators.panel import latest_values
 from panelkit.functions.stats import exact_quantiles
-from panelkit.session import materialize
+from panelkit.session import bounded_broadcast, materialize
 
 # The six default clustering features, in their canonical order.
 DEFAULT_FEATURES = [
@@ -75,6 +75,14 @@ def standardize(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("l
     return df.select(*keep, *([F.col(c) for c in columns] if raw else []), *zs)
 
 
+def standardize_within(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """``df`` with z-scores by the mean and population standard deviation of each row's group."""
+    aggs = [f(c).alias(f"_{name}_{c}") for c in columns for name, f in (("m", F.avg), ("s", F.stddev_pop))]
+    stats = bounded_broadcast(df.groupBy(group).agg(*aggs))
+    z = lambda c: F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0))
+    return df.join(stats, group).select(*df.columns, *[z(c).alias(z_name(c)) for c in columns])
+
+
 def present_features(columns: Sequence[str], features: Sequence[str] | None) -> list[str]:
     wanted = list(DEFAULT_FEATURES if features is None else features)
     return [f for f in wanted if f in columns]

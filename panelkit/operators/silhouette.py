@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.session import ship_package
+from panelkit.session import materialize, ship_package
 
 BLOCK_POINTS = 2048
 
@@ -30,25 +30,25 @@ def _block_count(points: DataFrame, group: str) -> int:
 
 
 def distance_sums(points: DataFrame, vector: Sequence[str], labels: Sequence[str],
-                  group: str = "_group", point_id: str = "location") -> DataFrame:
+                  group: str = "_group", point_id: str = "location", scored: DataFrame | None = None) -> DataFrame:
     """Per (group, labeling, point, cluster): sum of distances and number of points.
 
     ``points`` holds a group column (points of different groups never meet),
     the point id, the vector columns and one integer column per labeling.
     Distances to the point itself are included (they are 0) and so is the
-    point in the count of its own cluster.
+    point in the count of its own cluster.  ``scored`` restricts the points
+    that get sums, not those they are measured against.
     """
     ship_package(points.sparkSession)
-    blocks = _block_count(points, group)
+    scored = points if scored is None else scored
+    rows, columns = (_block_count(side, group) for side in (scored, points))
     cols = [group, point_id, *vector, *labels]
-    base = points.select(*cols).withColumn("_blk", F.pmod(F.xxhash64(point_id), F.lit(blocks)).cast("bigint"))
-    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
     # Both sides name blocks by bigint: equal numbers of other types hash apart.
     # Fresh aliases on both sides keep the two views of one table distinct.
-    left = base.select(*[F.col(c).alias(c) for c in cols], F.col("_blk").alias("_bi"),
-                       others.alias("_bj"))
-    right = base.select(*[F.col(c).alias(c) for c in cols], others.alias("_bi"),
-                        F.col("_blk").alias("_bj"))
+    own = lambda n: F.pmod(F.xxhash64(point_id), F.lit(n)).cast("bigint")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+    left = scored.select(*[F.col(c).alias(c) for c in cols], own(rows).alias("_bi"), every(columns).alias("_bj"))
+    right = points.select(*[F.col(c).alias(c) for c in cols], every(rows).alias("_bi"), own(columns).alias("_bj"))
     vector, labels = list(vector), list(labels)
 
     def sums(lhs: pd.DataFrame, rhs: pd.DataFrame) -> pd.DataFrame:
@@ -91,56 +91,15 @@ def distance_sums(points: DataFrame, vector: Sequence[str], labels: Sequence[str
             .agg(F.sum("dist_sum").alias("dist_sum"), F.sum("members").alias("members")))
 
 
-def _silhouettes_in_task(points: DataFrame, vector: Sequence[str], labels: Sequence[str],
-                         group: str, point_id: str) -> DataFrame:
-    """Silhouettes of groups small enough for one task (one block), all labelings at once."""
-    vector, labels = list(vector), list(labels)
-
-    def scores(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[vector].to_numpy(dtype=np.float64)
-        dist = np.empty((len(x), len(x)))
-        for start in range(0, len(x), 256):
-            diff = x[start:start + 256, None, :] - x[None, :, :]
-            dist[start:start + 256] = np.sqrt((diff * diff).sum(axis=2))
-        frames = []
-        for lab in labels:
-            own = pdf[lab].to_numpy()
-            clusters, inverse = np.unique(own, return_inverse=True)
-            onehot = np.zeros((len(x), len(clusters)))
-            onehot[np.arange(len(x)), inverse] = 1.0
-            total = dist @ onehot
-            counts = onehot.sum(0)
-            own_n = counts[inverse]
-            a = np.where(own_n > 1, total[np.arange(len(x)), inverse] / np.maximum(own_n - 1, 1), 0.0)
-            mean_other = total / counts
-            mean_other[np.arange(len(x)), inverse] = np.inf
-            b = mean_other.min(axis=1) if len(clusters) > 1 else np.full(len(x), np.inf)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                s = np.where((own_n <= 1) | ~np.isfinite(b) | ((a == 0) & (b == 0)), 0.0,
-                             (b - a) / np.maximum(a, b))
-            frames.append(pd.DataFrame({group: pdf[group].to_numpy(dtype=object), "labeling": lab,
-                                        point_id: pdf[point_id].to_numpy(dtype=object),
-                                        "cluster": own.astype(np.int64), "silhouette": s}))
-        return pd.concat(frames, ignore_index=True)
-
-    gtype = dict(points.dtypes)[group]
-    ptype = dict(points.dtypes)[point_id]
-    schema = f"{group} {gtype}, labeling string, {point_id} {ptype}, cluster int, silhouette double"
-    return (points.select(group, point_id, *vector, *labels)
-            .groupBy(group).applyInPandas(scores, schema))
-
-
 def silhouette_values(points: DataFrame, vector: Sequence[str], labels: Sequence[str],
-                      group: str = "_group", point_id: str = "location") -> DataFrame:
+                      group: str = "_group", point_id: str = "location", scored: DataFrame | None = None) -> DataFrame:
     """Per (group, labeling, point): its cluster and silhouette s = (b - a) / max(a, b).
 
-    Groups that fit one block are scored inside one task each; larger point
-    sets go through the blocked distance sums."""
-    ship_package(points.sparkSession)
-    if _block_count(points, group) == 1:
-        return _silhouettes_in_task(points, vector, labels, group, point_id)
-    sums = distance_sums(points, vector, labels, group, point_id)
-    stacked = points.select(group, point_id, F.explode(F.array(*[
+    With ``scored``, a part of ``points``, only those points are scored, still
+    against all others."""
+    scored = points if scored is None else scored
+    sums = distance_sums(points, vector, labels, group, point_id, scored)
+    stacked = scored.select(group, point_id, F.explode(F.array(*[
         F.struct(F.lit(lab).alias("labeling"), F.col(lab).cast("long").alias("own"))
         for lab in labels])).alias("_l")).select(group, point_id, "_l.labeling", "_l.own")
     joined = sums.join(stacked, [group, "labeling", point_id])
@@ -167,6 +126,38 @@ def silhouette_summary(values: DataFrame, group: str = "_group") -> DataFrame:
             .drop("_mean"))
 
 
+def silhouette_estimate(points: DataFrame, vector: Sequence[str], label: str, per_cluster: int = 500,
+                        group: str = "_group", point_id: str = "location") -> DataFrame:
+    """Mean silhouettes from a sample: the work grows with the points, not with their square.
+
+    Of every cluster, the ``per_cluster`` points with the smallest hashed ids are
+    scored exactly, and the cluster means are weighted by cluster size.  Returns
+    per group: points, clusters, scored (the number of sampled points),
+    silhouette (null below two clusters) and standard_error, which is 0 when
+    every point was scored.
+    """
+    sizes = points.groupBy(group, label).agg(F.count(F.lit(1)).alias("_size"))
+    # A value range that holds the sample is found by counts, so no cluster is sorted in one task.
+    share = F.col("_size") / (2.0 * per_cluster)
+    luck = F.xxhash64(F.lit("sample"), F.col(point_id).cast("string"))
+    hopeful = (points.join(F.broadcast(sizes), [group, label]).withColumn("_luck", luck)
+               .where((share <= 1) | (F.pmod(F.col("_luck"), F.lit(1 << 40)) * share < float(1 << 40))))
+    order = Window.partitionBy(group, label).orderBy(F.pmod(F.col("_luck"), F.lit(1 << 40)), point_id)
+    chosen = materialize(hopeful.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= per_cluster).select(*points.columns))
+    values = silhouette_values(points, vector, [label], group, point_id, chosen)
+    strata = (values.groupBy(group, F.col("cluster").alias(label))
+              .agg(F.count(F.lit(1)).alias("_m"), F.avg("silhouette").alias("_mean"), F.var_samp("silhouette").alias("_var"))
+              .join(sizes, [group, label]))
+    spread = F.when(F.col("_m") < F.col("_size"),
+                    F.pow("_size", F.lit(2)) * (1 - F.col("_m") / F.col("_size")) * F.col("_var") / F.col("_m")).otherwise(0.0)
+    total = F.sum("_size")
+    several = F.count(F.lit(1)) >= 2
+    return strata.groupBy(group).agg(
+        total.alias("points"), F.count(F.lit(1)).alias("clusters"), F.sum("_m").alias("scored"),
+        F.when(several, F.sum(F.col("_mean") * F.col("_size")) / total).alias("silhouette"),
+        F.when(several, F.sqrt(F.sum(spread)) / total).alias("standard_error"))
+
+
 def ranked_samples(values: DataFrame, group: str = "_group", point_id: str = "location") -> DataFrame:
     """Silhouettes ranked within each cluster: descending, ties by point id."""
     w = Window.partitionBy(group, "labeling", "cluster").orderBy(F.col("silhouette").desc(),

@@ -189,6 +189,15 @@ def silhouette_samples_job(spark: SparkSession, source_dir: str, run_id: int | N
     return ranked.select("location", "cluster", "silhouette", "rank")
 
 
+def silhouette_estimate_job(spark: SparkSession, source_dir: str, per_cluster: int = 500) -> DataFrame:
+    """Every saved run's mean silhouette from a sample of each cluster, with its standard error.
+
+    For panels with too many units for ``saved_run_quality``, which measures every pair."""
+    vector = [feat.z_name(f) for f in feat.DEFAULT_FEATURES]
+    points = assigned_rows(spark, source_dir, all_runs=True).select("run_id", "location", *vector, "cluster")
+    return sil.silhouette_estimate(points, vector, "cluster", per_cluster, group="run_id")
+
+
 def saved_run_quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
     runs = read_assignments(spark, source_dir)
     features = prepare_features_job(spark, source_dir)
@@ -250,12 +259,8 @@ def gaussian_mixture_job(spark: SparkSession, source_dir: str, k: int | None = N
 
 def dbscan_job(spark: SparkSession, source_dir: str, eps: float = 0.5,
                min_samples: int = 3) -> DataFrame:
-    from panelkit.operators.dbscan import dbscan
-    features = _features(spark, source_dir)
-    vector = [feat.z_name(f) for f in feat.feature_names(features)]
-    labels = dbscan(features.select("location", *vector), vector, eps, min_samples)
-    return (features.select("location", "iso_code").join(labels, "location")
-            .select("location", "iso_code", "cluster", "is_core"))
+    from panelkit.operators.clustering import density_clusters
+    return density_clusters(_features(spark, source_dir), eps, min_samples)
 
 
 # The seventeen fixed report dates offered by the dashboard's date pickers.
@@ -274,15 +279,7 @@ def kmeans_by_date_job(spark: SparkSession, source_dir: str, k: int = 4,
     panel = read_panel(spark, source_dir, dates=days)
     feats = feat.present_features(panel.columns, None)
     rows = panel.select(*feat.ID_COLUMNS, "date", *feats).dropna(subset=feats)
-    zs = []
-    # z-scores are taken within each date: mean and population std per date
-    from pyspark.sql import Window
-    w = Window.partitionBy("date")
-    for f in feats:
-        std = F.stddev_pop(f).over(w)
-        zs.append(F.when(std > 0, (F.col(f) - F.avg(f).over(w)) / std).otherwise(F.lit(0.0))
-                  .alias(feat.z_name(f)))
-    table = rows.select(*feat.ID_COLUMNS, "date", *feats, *zs)
+    table = feat.standardize_within(rows, "date", feats)
     result = kmeans_by_group(table, "date", k)
     grid = spark.createDataFrame([(d,) for d in days], "date date")
     return (grid.join(result, "date", "left")

@@ -4,6 +4,7 @@ fixed static report of the dashboard."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,48 +16,95 @@ from panelkit.operators import graph
 from panelkit.operators import panel as ops
 from panelkit.operators import profiles as prof
 from panelkit.operators import weekly
-from panelkit.operators.dbscan import dbscan
-from panelkit.session import new_table_path, write_table
+from panelkit.plans.cluster_jobs import graph_nodes, prepare_features_job
+from panelkit.session import materialize, new_table_path, write_table
 from panelkit.sources.tables import read_catalog
 
 METHODS = ("kmeans_auto", "kmeans_fixed", "gmm", "dbscan")
+REPORT_K = 4
 
 
-def assignment_for(features: DataFrame, method: str, k: int = 4) -> DataFrame:
+def assignment_for(features: DataFrame, method: str, k: int = REPORT_K) -> DataFrame:
     """(location, iso_code, cluster) from one clustering method."""
-    if method == "kmeans_auto":
-        return cl.kmeans_auto(features).select("location", "iso_code", "cluster")
-    if method == "kmeans_fixed":
-        return cl.kmeans_fixed(features, k)
-    if method == "gmm":
-        return cl.gaussian_mixture(features, k).select("location", "iso_code", "cluster")
-    if method == "dbscan":
-        vector = [feat.z_name(f) for f in feat.feature_names(features)]
-        labels = dbscan(features.select("location", *vector), vector)
-        return features.select("location", "iso_code").join(labels, "location") \
-            .select("location", "iso_code", "cluster")
-    raise ValueError(f"unknown method {method!r}; expected one of {', '.join(METHODS)}")
-
-
-def clustering_run(panel: DataFrame, method: str = "kmeans_auto", k: int = 4,
+    run = {"kmeans_auto": lambda: cl.kmeans_auto(features), "kmeans_fixed": lambda: cl.kmeans_fixed(features, k),
+           "gmm": lambda: cl.gaussian_mixture(features, k), "dbscan": lambda: cl.density_clusters(features)}
+    if method not in run:
+        raise ValueError(f"unknown method {method!r}; expected one of {', '.join(METHODS)}")
+    return run[method]().select("location", "iso_code", "cluster")
+
+
+def run_tables(features: DataFrame, assignments: DataFrame, nodes: DataFrame, catalog: DataFrame | None) -> dict[str, DataFrame]:
+    """What follows from cluster assignments, for all methods of ``assignments`` together.
+
+    Assignment, profiles, PCA projection, map table and graph overlay each have
+    a ``method`` column; the overlay gives -1 to units that a method did not place.
+    """
+    by_name = assignments.select(F.col("location").alias("_name"), "method", "cluster")
+    placed = lambda df: df.join(by_name, F.col("location").eqNullSafe(F.col("_name"))).drop("_name")
+    # Profiles tell runs apart by a number, here the method's position.
+    position = F.array_position(F.array(*map(F.lit, METHODS)), F.col("method"))
+    named = lambda df: df.withColumn("method", F.element_at(F.array(*map(F.lit, METHODS)), F.col("run_id").cast("int"))).drop("run_id")
+    assigned = placed(features).withColumn("run_id", position)
+    methods = [r["method"] for r in assignments.select("method").distinct().collect()]
+    overlays = [graph.graph_cluster_overlay(nodes, assignments.where(F.col("method") == m)).withColumn("method", F.lit(m)) for m in methods]
+    return {
+        "features": features,
+        "assignment": assignments,
+        "profiles": named(prof.cluster_profiles(assigned.drop("method"), catalog)),
+        "pca": placed(feat.pca_projection(features)),
+        "map": named(prof.cluster_map(assigned.drop("method"))),
+        "graph_overlay": reduce(DataFrame.unionByName, overlays) if overlays else None,
+    }
+
+
+def clustering_run(panel: DataFrame, method: str = "kmeans_auto", k: int = REPORT_K,
                    catalog: DataFrame | None = None,
                    date: dt.date | None = None) -> dict[str, DataFrame]:
     """Features, assignment, profiles, PCA projection, map table and graph overlay."""
     features = feat.prepare_features(panel, date=date)
-    assignment = assignment_for(features, method, k)
-    assigned = features.join(assignment.select("location", "cluster"), "location") \
-        .withColumn("run_id", F.lit(0).cast("long"))
-    nodes = ops.first_attribute(panel)
-    return {
-        "features": features,
-        "assignment": assignment,
-        "profiles": prof.cluster_profiles(assigned, catalog).drop("run_id"),
-        "pca": feat.pca_projection(features).join(assignment.select("location", "cluster"), "location"),
-        "map": prof.cluster_map(assigned).drop("run_id"),
-        "graph_overlay": graph.graph_cluster_overlay(nodes, assignment),
+    assignment = materialize(assignment_for(features, method, k).withColumn("method", F.lit(method)))
+    tables = run_tables(features, assignment, ops.first_attribute(panel), catalog)
+    return {name: df.drop("method") for name, df in tables.items() if df is not None}
+
+
+def clustering_report(features: DataFrame, nodes: DataFrame, catalog: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Four clusterings of one feature table with all that follows from them.
+
+    One sweep of k-means fits serves the choice of k, both k-means results, the
+    starts of the mixtures and the elbow curve.  Besides the tables of
+    ``run_tables`` there are ``comparison``, ``elbow_curve`` and ``clusters``
+    (each unit's cluster under every method, side by side).
+    """
+    found = cl.sweep(features, also=[REPORT_K])
+    auto, density = materialize(cl.auto_clusters(features, found)), materialize(cl.density_clusters(features))
+    mixed = materialize(cl.mixtures(features, found, [found.k, REPORT_K]))
+    results = {"kmeans_auto": auto, "kmeans_fixed": cl.fixed_clusters(features, found, REPORT_K),
+               "gmm": mixed.where(F.col("k") == REPORT_K), "dbscan": density}
+    assignments = materialize(reduce(DataFrame.unionByName, [
+        df.select("location", "iso_code", "cluster", F.lit(m).alias("method")) for m, df in results.items()]))
+    order = ("kmeans_fixed", "kmeans_auto", "gmm", "dbscan")
+    return run_tables(features, assignments, nodes, catalog) | {
+        "comparison": cl.comparison(auto, mixed.where(F.col("k") == found.k), density),
+        "elbow_curve": features.sparkSession.createDataFrame(cl.curve_of(found), cl.CURVE),
+        "clusters": assignments.groupBy("location", "iso_code").agg(
+            *[F.max(F.when(F.col("method") == m, F.col("cluster"))).alias(m) for m in order]),
     }
 
 
+def clustering_report_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write the report's clustering tables and return each unit's clusters side by side.
+
+    Tables lie in folders of their names under ``output``; those that hold
+    several methods have one subfolder for each.
+    """
+    tables = clustering_report(prepare_features_job(spark, source_dir), graph_nodes(spark, source_dir), read_catalog(spark, source_dir))
+    folder = output or new_table_path(spark, "clustering-report")
+    for name, df in tables.items():
+        if df is not None:
+            write_table(df, spark, name, f"{folder}/{name}", ["method"] if "method" in df.columns and name != "comparison" else None)
+    return spark.read.schema(tables["clusters"].schema).parquet(f"{folder}/clusters")
+
+
 def _write_all(spark: SparkSession, tables: dict[str, DataFrame], prefix: str) -> DataFrame:
     rows = []
     for name, df in tables.items():

@@ -157,12 +157,10 @@ def brute_dbscan(points, names, eps, min_samples):
     return labels, {names[i]: bool(core[i]) for i in range(len(pts))}
 
 
-@pytest.fixture(params=["in_task", "grid"])
+@pytest.fixture(params=[4096, 7], ids=["whole cells", "sliced cells"])
 def dbscan_mode(request, monkeypatch):
     from panelkit.operators import dbscan as db
-    if request.param == "grid":
-        monkeypatch.setattr(db, "LOCAL_MAX_POINTS", 0)
-    return request.param
+    monkeypatch.setattr(db, "SLICE_POINTS", request.param)
 
 
 @pytest.mark.parametrize("eps,cores", [(1.5, {0, 1, 2, 3, 4, 5}), (1.0, {0, 3})])
@@ -228,43 +226,112 @@ def test_label_rules(spark, monkeypatch, high, low, label):
     assert got == label
 
 
-def test_distributed_passes_match_fixture(spark, monkeypatch):
-    from panelkit.operators import kmeans as km
-    monkeypatch.setattr(km, "LOCAL_MAX_POINTS", 0)
-    df = f4_frame(spark).drop("cluster")
-    got = {r["location"]: r["cluster"] for r in cl.kmeans_fixed(df, 3).collect()}
-    assert got == {f"p{i}": c for i, _, _, c in F4}
-    curve = {r["k"]: r["inertia"] for r in cl.inertia_curve(df, 3).collect()}
-    assert curve[2] == pytest.approx(77.666667, rel=1e-6)
-
-
-def test_local_and_distributed_fits_agree(spark, monkeypatch):
-    from panelkit.operators import kmeans as km
-    rng = np.random.default_rng(2)
-    pts = rng.normal(size=(80, 3))
-    rows = [(0, f"r{i:02d}", *map(float, p)) for i, p in enumerate(pts)]
-    df = spark.createDataFrame(rows, "_group int, location string, a double, b double, c double")
-    points = km.prepare_points(df, ["a", "b", "c"])
-    specs = [(0, k, s, 1000 + 10 * k + s) for k in (2, 3, 4) for s in range(3)]
-    local = km.fit_candidates(points, ["a", "b", "c"], specs)
-    monkeypatch.setattr(km, "LOCAL_MAX_POINTS", 0)
-    dist = km.fit_candidates(points, ["a", "b", "c"], specs)
-    # both paths seed alike; the in-task path may refine further and never ends higher
-    for a, b in zip(local, dist):
-        assert a.inertia <= b.inertia * (1 + 1e-9)
-
-
-def test_hartigan_refinement_keeps_the_nearest_mean_law():
-    from panelkit.operators import kmeans as km
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(200, 3))
-    h = rng.integers(0, 2**62, size=200).astype(np.uint64)
-    centers, _, inertia, _ = km._local_fit(x, h, 5, 7, 300, 1)
-    refined = km.hartigan_refine(x, centers)
-    labels, d2 = km._nearest(x, refined)
-    assert d2.sum() <= inertia + 1e-9
-    means = np.array([x[labels == c].mean(0) for c in range(len(refined))])
-    assert np.allclose(means, refined)
+def blobs(spark, seed=11, size=25):
+    """Four groups of points around the corners of a square."""
+    rng = np.random.default_rng(seed)
+    pts = np.vstack([c + rng.normal(scale=0.8, size=(size, 2)) for c in np.array([[0, 0], [6, 0], [0, 6], [6, 6]])])
+    rows = [(f"b{i:03d}", "X", None, float(x), float(y), float(x), float(y)) for i, (x, y) in enumerate(pts)]
+    return pts, spark.createDataFrame(rows, "location string, iso_code string, continent string, x double, y double, z_x double, z_y double")
+
+
+def test_sweep_scores_each_k_and_auto_takes_the_best(spark):
+    pts, df = blobs(spark)
+    sweep = {r["k"]: (r["silhouette"], r["is_best"]) for r in cl.silhouette_sweep(df, 6).collect()}
+    assert sorted(sweep) == [2, 3, 4, 5, 6] and [k for k, v in sweep.items() if v[1]] == [4]
+    auto = cl.kmeans_auto(df, 6).collect()
+    labels = {r["location"]: r["cluster"] for r in auto}
+    expected = brute_silhouette(pts, [labels[f"b{i:03d}"] for i in range(len(pts))]).mean()
+    assert {r["k"] for r in auto} == {4} and sweep[4][0] == pytest.approx(expected)
+    assert {r["silhouette"] for r in auto} == {sweep[4][0]}
+
+
+@pytest.mark.parametrize("n", [0, 1, 2])
+def test_few_points(spark, n):
+    df = f4_frame(spark).drop("cluster").orderBy("location").limit(n)
+    assert cl.silhouette_sweep(df).count() == 0
+    assert {(r["k"], r["silhouette"]) for r in cl.kmeans_auto(df).collect()} <= {(2, -1.0), (2, 0.0)}
+    assert cl.gaussian_mixture(df, 2).count() == cl.kmeans_fixed(df, 3).count() == n
+
+
+def test_fits_have_at_most_as_many_clusters_as_places(spark):
+    rows = [(f"p{i}", "X", None, float(i % 2), float(i % 2)) for i in range(6)]
+    df = spark.createDataFrame(rows, "location string, iso_code string, continent string, x double, z_x double")
+    assert {r["location"]: r["cluster"] for r in cl.kmeans_fixed(df, 4).collect()} == {f"p{i}": i % 2 for i in range(6)}
+    assert {len(r["probability"]) for r in cl.gaussian_mixture(df, 4).collect()} == {4}
+
+
+def test_mixture_finds_elongated_groups(spark):
+    rng = np.random.default_rng(4)
+    pts = np.vstack([rng.normal(size=(60, 2)) * [4, 0.2], rng.normal(size=(60, 2)) * [4, 0.2] + [0, 3]])
+    rows = [(f"m{i:03d}", "X", None, *map(float, (*p, *p))) for i, p in enumerate(pts)]
+    df = spark.createDataFrame(rows, "location string, iso_code string, continent string, x double, y double, z_x double, z_y double")
+    got = {r["location"]: r for r in cl.gaussian_mixture(df, 2).collect()}
+    assert all(sum(r["probability"]) == pytest.approx(1, abs=1e-6) for r in got.values())
+    assert all(r["probability"][r["cluster"]] == max(r["probability"]) for r in got.values())
+    assert np.mean([got[f"m{i:03d}"]["cluster"] == i // 60 for i in range(120)]) > 0.95
+
+
+def test_groups_are_clustered_as_if_alone(spark):
+    _, one = blobs(spark)
+    _, other = blobs(spark, 12, 10)
+    both = one.withColumn("day", F.lit("a")).unionByName(other.withColumn("day", F.lit("b"))).unionByName(
+        other.limit(3).withColumn("day", F.lit("c")))
+    got = {r["day"]: r for r in cl.kmeans_by_group(both, "day", 4).collect()}
+    for day, df in (("a", one), ("b", other)):
+        assert got[day]["inertia"] == pytest.approx({r["k"]: r["inertia"] for r in cl.inertia_curve(df, 4).collect()}[4])
+        assert got[day]["silhouette"] == pytest.approx(cl.kmeans_auto(df, 4).first()["silhouette"])
+    assert (got["c"]["points"], got["c"]["inertia"], got["c"]["silhouette"]) == (3, None, None)
+
+
+def test_comparison_counts_the_clusters_of_each_method(spark):
+    _, df = blobs(spark)
+    got = {r["method"]: r["n_clusters"] for r in cl.compare_methods(df, 1.0, 3).collect()}
+    assert got == {"kmeans": 4, "gmm": 4, "dbscan": cl.cluster_count(cl.density_clusters(df, 1.0, 3))}
+
+
+def test_sampled_silhouettes_lie_near_the_exact_ones(spark):
+    pts, df = blobs(spark, size=400)
+    near = lambda *c: F.pow(F.col("x") - c[0], 2) + F.pow(F.col("y") - c[1], 2)
+    points = df.withColumn("_group", F.lit(0)).withColumn("c", F.when(near(0, 0) < 9, 0).when(near(6, 0) < 9, 1).otherwise(2))
+    exact = sil.silhouette_summary(sil.silhouette_values(points, ["x", "y"], ["c"])).first()["silhouette"]
+    got = sil.silhouette_estimate(points, ["x", "y"], "c", 100).first()
+    assert (got["points"], got["clusters"], got["scored"]) == (1600, 3, 300)
+    assert 0 < got["standard_error"] < 0.03 and abs(got["silhouette"] - exact) < 4 * got["standard_error"]
+    whole = sil.silhouette_estimate(points, ["x", "y"], "c", 5000).first()
+    assert whole["silhouette"] == pytest.approx(exact) and (whole["scored"], whole["standard_error"]) == (1600, 0)
+
+
+def test_components_of_long_chains_and_stars(spark):
+    from panelkit.operators.components import connected_components
+    links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 120)] + [(7, 7), (200, 201), (201, 200)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 120)} | {200: 200, 201: 200}
+
+
+def test_rows_are_numbered_within_groups(spark):
+    from panelkit.functions.ordering import numbered
+    rows = spark.range(300).select((F.col("id") % 3).alias("g"), (1000 - F.col("id")).alias("v")).repartition(5)
+    got = numbered(rows, "g", "v", "n").collect()
+    for g in range(3):
+        part = sorted((r["v"], r["n"]) for r in got if r["g"] == g)
+        assert [n for _, n in part] == list(range(100))
+
+
+def test_report_shows_the_same_clusters_everywhere(spark, odd, tmp_path):
+    from panelkit.plans.report import METHODS, clustering_report_job
+    got = clustering_report_job(spark, odd, str(tmp_path / "report")).collect()
+    table = lambda name: spark.read.parquet(str(tmp_path / "report" / name))
+    assert len(got) == table("features").count()
+    assert all(r[m] is not None for r in got for m in METHODS)
+    count = lambda m: len({r[m] for r in got} - {-1})
+    compared = {r["method"]: r["n_clusters"] for r in table("comparison").collect()}
+    assert compared["kmeans"] == count("kmeans_auto") and compared["dbscan"] == count("dbscan")
+    saved = {(r["method"], r["location"]): r["cluster"] for r in table("map").collect()}
+    assert saved == {(m, r["location"]): r[m] for m in METHODS for r in got}
+    sizes = {(r["method"], r["cluster"]): r["size"] for r in table("profiles").collect()}
+    assert all(sizes[m, c] == sum(r[m] == c for r in got) for m, c in sizes)
+    curve = [r["inertia"] for r in table("elbow_curve").orderBy("k").collect()]
+    assert curve == sorted(curve, reverse=True)
 
 
 def test_silhouettes_of_many_blocks_equal_brute_force(spark, monkeypatch):
