@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import materialize
+
 BUCKET = 0.05
 
 
@@ -89,3 +91,35 @@ def graph_cluster_overlay(nodes: DataFrame, assignment: DataFrame,
             .select("location", attribute,
                     F.coalesce(F.col("_cluster"), F.lit(-1)).cast("int").alias("cluster"),
                     F.col("_cluster").isNotNull().alias("is_assigned")))
+
+
+def run_cohesion(nodes: DataFrame, assignments: DataFrame, attribute: str = "human_development_index") -> DataFrame:
+    """How far each run's clusters follow the similarity graph: weights inside clusters, and modularity.
+
+    Only the graph among a run's own nodes counts.  A location with several
+    clusters takes the smallest, and -1 is a cluster like any other.  All
+    weights follow from how many nodes of a run and cluster share each attribute
+    value, so no edge is listed.  Columns: run_id, nodes, total_weight,
+    inside_weight and modularity (null without edges).  A run without nodes stays.
+    """
+    members = (assignments.groupBy("run_id", "location").agg(F.min("cluster").alias("cluster"))
+               .join(nodes.select("location", F.col(attribute).alias("v")), "location"))
+    counts = materialize(members.groupBy("run_id", "cluster", "v").agg(F.count(F.lit(1)).alias("n")))
+    pairs = value_pairs(nodes, attribute)
+    around = lambda df, keys: (df.withColumnRenamed("v", "v2").join(pairs, "v2").groupBy(*keys, F.col("v1").alias("v"))
+                               .agg(F.sum(F.col("n") * F.col("score")).alias("weight")))
+    # A node meets itself with the highest score, which is no edge.
+    near = around(counts.groupBy("run_id", "v").agg(F.sum("n").alias("n")), ["run_id"]).withColumnRenamed("weight", "all_weight")
+    own = around(counts, ["run_id", "cluster"]).withColumnRenamed("weight", "own_weight")
+    clusters = (counts.join(near, ["run_id", "v"]).join(own, ["run_id", "cluster", "v"]).groupBy("run_id", "cluster")
+                .agg(F.sum("n").alias("nodes"), F.sum(F.col("n") * (F.col("all_weight") - 5)).alias("ends"),
+                     F.sum(F.col("n") * (F.col("own_weight") - 5)).alias("inner_ends")))
+    sums = clusters.groupBy("run_id").agg(
+        F.sum("nodes").alias("nodes"), F.sum("ends").alias("ends"), F.sum("inner_ends").alias("inner_ends"),
+        F.sum(F.pow(F.col("ends").cast("double"), F.lit(2))).alias("squares"))
+    known = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    ends = F.when(F.col("ends") > 0, F.col("ends"))
+    return assignments.select("run_id").distinct().join(sums, "run_id", "left").select(
+        "run_id", known(F.col("nodes")).alias("nodes"), known(F.col("ends") / 2).alias("total_weight"),
+        known(F.col("inner_ends") / 2).alias("inside_weight"),
+        (F.col("inner_ends") / ends - F.col("squares") / ends / ends).alias("modularity"))

@@ -212,3 +212,20 @@ def reporting_cadence(panel: DataFrame) -> DataFrame:
     return per_code.select("iso_code", "first_date", "last_date", "report_dates", "median_gap_days",
                            cadence.alias("cadence"),
                            F.datediff(F.lit(last), F.col("last_date")).alias("days_since_last"))
+
+
+def location_conflicts(panel: DataFrame) -> DataFrame:
+    """Pairs of a code and a name of which one also occurs with another.
+
+    Results keyed by name split such a code into several units, or merge several
+    codes into one.  Codes and names are compared exactly; rows that lack either
+    are left out.  Columns: iso_code, location, rows (repeated and undated ones
+    included), first_date, last_date (null without a date), code_locations
+    (names of the code) and location_codes (codes of the name).
+    """
+    pairs = (panel.where("iso_code is not null and location is not null").groupBy("iso_code", "location")
+             .agg(F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")))
+    names = pairs.groupBy("iso_code").agg(F.count(F.lit(1)).alias("code_locations"))
+    codes = pairs.groupBy("location").agg(F.count(F.lit(1)).alias("location_codes"))
+    return (pairs.join(names, "iso_code").join(codes, "location").where("code_locations > 1 or location_codes > 1")
+            .select("iso_code", "location", "rows", "first_date", "last_date", "code_locations", "location_codes"))

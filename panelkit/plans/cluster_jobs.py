@@ -99,6 +99,11 @@ def graph_cluster_overlay_job(spark: SparkSession, source_dir: str,
                                        _run(spark, source_dir, run_id))
 
 
+def run_graph_cohesion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every saved run, how far its clusters follow the similarity graph."""
+    return graph.run_cohesion(graph_nodes(spark, source_dir), read_assignments(spark, source_dir))
+
+
 # ------------------------------------------------------------ saved runs
 
 def cluster_count_job(spark: SparkSession, source_dir: str) -> DataFrame:

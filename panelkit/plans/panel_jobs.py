@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.scaling import check_metric
 from panelkit.operators import panel as ops
+from panelkit.operators.changes import change_counts, keyed_changes
+from panelkit.operators.distribution import band_values, quantile_bands
 from panelkit.operators.quality import duplicate_report, panel_quality_report
-from panelkit.operators.upsert import panel_upsert
-from panelkit.session import write_table
-from panelkit.sources.panel import as_date, panel_path, read_panel, read_raw_panel
+from panelkit.operators.rolling import continent_totals, incidence
+from panelkit.operators.upsert import as_versions, latest_versions, panel_upsert
+from panelkit.session import new_table_path, write_table
+from panelkit.sources.csv_export import read_csv_export
+from panelkit.sources.panel import as_date, panel_path, read_panel, read_raw_panel, type_panel
 from panelkit.sources.tables import read_corrections
 
 
@@ -27,9 +32,8 @@ def panel_load_job(spark: SparkSession, source_dir: str, output: str | None = No
     return write_table(read_panel(spark, source_dir), spark, "typed_panel", output)
 
 
-def csv_load_job(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
-    """Type a CSV export (every cell read as text) and write it as a typed panel table."""
-    from panelkit.sources.panel import read_csv_export, type_panel
+def csv_panel_load_job(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """Type a comma-separated export and write it as a typed panel table."""
     return write_table(type_panel(read_csv_export(spark, csv_path)), spark, "typed_panel", output)
 
 
@@ -50,6 +54,50 @@ def panel_upsert_job(spark: SparkSession, source_dir: str, output: str | None =
     return write_table(merged, spark, "panel_upsert", output)
 
 
+def incidence_7d_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New cases and deaths of the last seven days for every unit and date, corrections merged."""
+    return incidence(panel_upsert_job(spark, source_dir), days=7)
+
+
+def continent_totals_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write cases and deaths per continent for every date, corrections merged."""
+    return write_table(continent_totals(panel_upsert_job(spark, source_dir)), spark, "continent_totals", output)
+
+
+def location_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ops.location_conflicts(read_panel(spark, source_dir))
+
+
+#: The tables that a dashboard is served from: their keys and how a panel yields them.
+DASHBOARD_TABLES = {
+    "entity_directory": (["iso_code"], ops.entity_directory),
+    "latest_snapshot": (["location"], ops.latest_snapshot),
+    "first_attribute": (["location"], ops.first_attribute),
+    "quantile_bands": (["date"], lambda panel: quantile_bands(band_values(panel, True), 0.9)),
+}
+
+
+def dashboard_refresh(spark: SparkSession, panel: DataFrame, corrections: DataFrame, output: str | None = None) -> DataFrame:
+    """Merge corrections, rebuild the dashboard's tables and count what changed in each.
+
+    Writes ``panel`` (the merged one) and the rebuilt tables into folders under
+    ``output``.  One row per table: table_name, row_count, added, removed, changed.
+    """
+    folder = output or new_table_path(spark, "dashboard")
+    before = write_table(latest_versions(as_versions(panel)), spark, "panel-before")
+    # The corrections meet one row per key, since no other panel row could still win.
+    after = write_table(panel_upsert(before, corrections), spark, "panel", f"{folder}/panel")
+    counts = []
+    for name, (keys, build) in DASHBOARD_TABLES.items():
+        rebuilt = write_table(build(after), spark, name, f"{folder}/{name}")
+        counts.append(change_counts(keyed_changes(build(before), rebuilt, keys)).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def dashboard_refresh_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    return dashboard_refresh(spark, read_panel(spark, source_dir), read_corrections(spark, source_dir), output)
+
+
 def cumulative_decrease_check_job(spark: SparkSession, source_dir: str,
                                   output: str | None = None) -> DataFrame:
     violations = ops.cumulative_decrease_check(read_panel(spark, source_dir))

@@ -49,6 +49,12 @@ def reference_sql(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines()
                      if not line.lstrip().startswith("--")).strip().rstrip(";")
+    merged = re.search(r"\bmerged_panel\b", body)
+    if merged:
+        # The merged panel is stated once, in panel_upsert.sql.
+        inner = "\n".join(line for line in (HERE / "panel_upsert.sql").read_text().splitlines() if not line.startswith("--"))
+        merged_cte = f"merged_panel AS (\n{inner.strip().rstrip(';')}\n)"
+        body = f"WITH {merged_cte},\n{body[5:]}" if body.upper().startswith("WITH ") else f"WITH {merged_cte}\n{body}"
     ctes = []
     if re.search(r"\btyped_panel\b", body):
         ctes.append(typing_cte("country_days", "typed_panel"))

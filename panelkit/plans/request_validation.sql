@@ -9,10 +9,8 @@ WITH reqs AS (
          iso_code, anchor_date, delta, quantile, method, k,
          regexp_full_match(anchor_date, '\d{4}-\d{2}-\d{2}')
            AND try_strptime(anchor_date, '%Y-%m-%d') IS NOT NULL AS good_date,
-         anchor_date IS NOT NULL
-           AND regexp_replace(anchor_date, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> '' AS date_present,
-         quantile IS NOT NULL
-           AND regexp_replace(quantile, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') <> '' AS q_present,
+         anchor_date <> '' AS date_present,
+         quantile <> '' AS q_present,
          CASE WHEN regexp_full_match(quantile, '[ \t\n\x0B\f\r]*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?[ \t\n\x0B\f\r]*')
               THEN try_cast(trim(quantile) AS DOUBLE) END AS qv
   FROM reqs

@@ -93,20 +93,6 @@ def read_raw_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_PANEL_SCHEMA).parquet(path)
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV export with every cell as text (no type inference).
-
-    Quoted cells may hold commas (``"1,204"``).  Columns are matched by name,
-    so the export may order them differently; missing ones are null.  The
-    result has the 31-column text schema that ``type_panel`` expects.
-    """
-    raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("inferSchema", "false").option("mode", "PERMISSIVE").csv(path))
-    present = set(raw.columns)
-    return raw.select(*[F.col(c).cast("string").alias(c) if c in present
-                        else F.lit(None).cast("string").alias(c) for c in PANEL_COLUMNS])
-
-
 def panel_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/country_days.parquet"
 

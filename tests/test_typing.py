@@ -60,7 +60,8 @@ def test_quality_counts_add_up(spark):
 
 
 def test_csv_export_reads_as_text(spark, tmp_path):
-    from panelkit.sources.panel import read_csv_export, type_panel
+    from panelkit.sources.csv_export import read_csv_export
+    from panelkit.sources.panel import type_panel
     from tests.panel_fixture import F1_CSV
     # made-up rows; one quoted cell holds a thousands separator
     path = tmp_path / "export.csv"
