@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.llm.byte_bpe import encoding_digests
 from panelkit.llm.decontamination import benchmark_matches
+from panelkit.llm.filter_audit import filter_audit
+from panelkit.llm.html_text import main_text
 from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.quality import quality_table
 from panelkit.llm.repeated_passages import without_repeats
@@ -72,3 +74,13 @@ def quality_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the places of secrets in every document."""
     return secret_table(_table(spark, source_dir, "documents"))
+
+
+def filter_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count what five filters remove from each source, for every order of applying them."""
+    return filter_audit(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def page_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return main_text(_table(spark, source_dir, "pages"))
