@@ -11,38 +11,51 @@ orders gives the totals.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from hashlib import sha256
 from itertools import permutations
 from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.words import hashed_words
 from panelkit.session import materialize, ship_package
 
 _COUNTS = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
-_SPACES = " \t\n\x0b\f\r"
-
-
-def quality_rules(text: Column) -> dict[str, Column]:
-    """Four usual filters by name; each is true for a text that fails it.
-
-    A: fewer than 200 words; B: fewer than half of the words are distinct; C: more than
-    2% of the characters are capitals A to Z; D: one of ``#$%&*|`` occurs.
-    """
-    trimmed = F.btrim(text, F.lit(_SPACES))
-    words = F.split(trimmed, "[\\x20\\x09-\\x0D]+")
-    count = F.when(trimmed == "", 0).otherwise(F.size(words))
-    distinct = F.when(trimmed == "", 0).otherwise(F.size(F.array_distinct(words)))
-    return {
-        "A": count < 200,
-        "B": 100 * distinct < 50 * count,
-        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.length(text),
-        "D": text.rlike("[#$%&*|]"),
-    }
+_MEASURES = ("words", "distinct_words", "capitals", "characters", "marks")
+
+
+#: Four usual filters over the measures of a text; each is true for a text that fails it.
+QUALITY_RULES = {
+    "A": "words < 200",
+    "B": "100 * distinct_words < 50 * words",
+    "C": "100 * capitals > 2 * characters",
+    "D": "marks > 0",
+}
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = np.zeros(256, dtype=np.int64)
+    kinds[0x80:0xC0] = 1
+    kinds[ord("A"):ord("Z") + 1] = 2
+    kinds[list(b"#$%&*|")] = 3
+    for batch in batches:
+        texts = batch.column("text")
+        found = []
+        for text, (_, words, _, _) in zip(texts, hashed_words(texts)):
+            data = text.as_buffer() or b""
+            inner, capitals, marks = np.bincount(kinds[np.frombuffer(data, dtype=np.uint8)], minlength=4)[1:]
+            found.append((len(words), len(np.unique(words)), capitals, len(data) - inner, marks, sha256(data).digest()))
+        columns = list(zip(*found)) or [()] * 6
+        yield pa.RecordBatch.from_arrays(
+            [*[c for c, name in zip(batch.columns, batch.schema.names) if name != "text"],
+             *[pa.array(c, pa.int64()) for c in columns[:5]], pa.array(columns[5], pa.binary())],
+            [*[name for name in batch.schema.names if name != "text"], *_MEASURES, "same"])
 
 
 def removal_runs(fails: int, filters: int) -> list[tuple[int, int, int]]:
@@ -83,12 +96,14 @@ def order_totals(counts: pd.DataFrame, names: Sequence[str]) -> pd.DataFrame:
                          "step": np.tile(np.arange(1, n + 1), orders)} | {c: table[c].ravel() for c in _COUNTS})
 
 
-def filter_audit(docs: DataFrame, labels: DataFrame, rules: Mapping[str, Column] | None = None, duplicates: str | None = "E",
+def filter_audit(docs: DataFrame, labels: DataFrame, rules: Mapping[str, str] = QUALITY_RULES, duplicates: str | None = "E",
                  id_col: str = "doc_id", text_col: str = "text", part_col: str = "source") -> DataFrame:
     """What every filter removes at every step of every order, for each part of the documents.
 
-    ``rules`` maps one-letter names to columns that are true where a document
-    fails (null: it passes); the default is ``quality_rules``.  The filter named by
+    ``rules`` maps one-letter names to conditions that are true where a document
+    fails (null: it passes), over its text's words, distinct_words, capitals (A to
+    Z), characters and marks (``#$%&*|``).  Words are runs of bytes other than
+    space and tab to carriage return.  The filter named by
     ``duplicates`` fails a text that a smaller id also has, anywhere in the
     table, whatever other filters remove.  A missing text counts as an empty one,
     a missing part as an empty name, and of rows that share text and id none is a
@@ -103,12 +118,12 @@ def filter_audit(docs: DataFrame, labels: DataFrame, rules: Mapping[str, Column]
     filter removes, summed over all orders).  No documents give no rows.
     """
     ship_package(docs.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rules = quality_rules(text) if rules is None else dict(rules)
     names = [*rules, *([duplicates] if duplicates else [])]
-    mask = reduce(lambda a, b: a + b, [F.when(rule, 1 << i).otherwise(0) for i, rule in enumerate(rules.values())], F.lit(0))
-    judged = materialize(docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
-                                     mask.alias("fails"), F.sha2(text, 256).alias("same")))
+    mask = reduce(lambda a, b: a + b, [F.when(F.expr(rule), 1 << i).otherwise(0) for i, rule in enumerate(rules.values())], F.lit(0))
+    measured = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
+                           F.col(text_col).cast("string").alias("text")).mapInArrow(
+        _measure, "id bigint, part string, " + ", ".join(f"{c} bigint" for c in _MEASURES) + ", same binary")
+    judged = materialize(measured.select("id", "part", mask.alias("fails"), "same"))
     if duplicates:
         # Joined by id as well, so the rows of a frequent text spread over all tasks.
         first = judged.groupBy("same").agg(F.min("id").alias("first"))

@@ -75,9 +75,9 @@ def test_given_documents(spark, sf0001):
 def test_own_rules_and_empty_tables(spark):
     docs, labels = frames(spark)
     assert filter_audit(docs.where("false"), labels).count() == 0
-    got = filter_audit(docs, labels.where("false"), {"x": F.col("doc_id") > 8, "y": F.lit(False)}, duplicates=None)
+    got = filter_audit(docs, labels.where("false"), {"x": "characters > 49", "y": "words < 0"}, duplicates=None)
     assert {(r["filter_order"], r["step"]): r["removed"] for r in got.where("part = 'b'").collect()} == {
-        ("xy", 1): 8, ("xy", 2): 0, ("yx", 1): 0, ("yx", 2): 8}
+        ("xy", 1): 7, ("xy", 2): 0, ("yx", 1): 0, ("yx", 2): 7}
 
 
 @pytest.mark.parametrize("fails", range(32))
