@@ -14,17 +14,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has bigint columns ``a`` and ``b``.  Every pass hangs each node's
     larger neighbours, then its smaller ones, under the smallest of them, until
     only stars are left.  The number of passes grows with the logarithm of the
-    longest chain.  A pass joins links with one minimum per node and ends in a
-    checkpoint, so no node's neighbours are gathered in one place.
+    longest chain.  A pass joins links with one stored minimum per node, so no
+    node's neighbours are gathered in one place and Spark can split the join at
+    a node with very many of them.
     """
     links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("top"))
-        hung = (both.where("b > a").join(smallest, "a").where("b <> top")
+        smallest = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("top")))
+        hung = materialize(both.where("b > a").join(smallest, "a").where("b <> top")
                 .select(F.col("b").alias("a"), F.col("top").alias("b")).distinct())
-        smallest = hung.groupBy("a").agg(F.min("b").alias("top"))
+        smallest = materialize(hung.groupBy("a").agg(F.min("b").alias("top")))
         links = materialize(hung.join(smallest, "a").where("b <> top").select(F.col("b").alias("a"), F.col("top").alias("b"))
                             .union(smallest.select("a", F.col("top").alias("b"))).distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
