@@ -7,7 +7,7 @@ shared folder and hands the table to the next stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.byte_bpe import encode
@@ -16,7 +16,7 @@ from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.quality import held_out, score_quality, train_quality
 from panelkit.llm.queries import tokenizer
 from panelkit.llm.secret_scan import redacted, secret_spans
-from panelkit.session import write_table
+from panelkit.session import materialize, write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,19 +28,32 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def _with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a stored unique ``__key``, since ids may be missing or repeated."""
-    return write_table(docs.withColumn("__key", F.monotonically_increasing_id()), spark, "keyed-documents")
+    """The documents with a unique ``__key``, since ids may be missing or repeated.
+
+    The key is made of a document's file and its row there, so every scan of the
+    table gives the same one, and no copy of the texts is needed.
+    """
+    if not docs.inputFiles():
+        docs = write_table(docs, spark, "documents")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    # One row for each file of the table.
+    files = materialize(placed.select("__file").distinct().select("__file", F.monotonically_increasing_id().alias("__part")))
+    dense = files.select("__file", (F.row_number().over(Window.orderBy("__part")) - 1).alias("__number"))
+    return placed.join(F.broadcast(dense), "__file").withColumn("__key", F.col("__number") * F.lit(1 << 36) + F.col("__row")).select(*docs.columns, "__key")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each near-duplicate group."""
     docs = _with_keys(spark, docs)
-    groups = near_duplicates(docs, id_col="__key").select(F.col("doc_id").alias("__key"), "component_id")
+    groups = near_duplicates(docs, id_col="__key").select(F.col("doc_id").alias("__key"), "n_shingles", "component_id")
+    # Texts without words are in no group, but rows that repeat one and its id are copies.
+    wordless = F.when(F.col("n_shingles") == 0, F.struct(F.col("doc_id"), F.col("digest")))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
     # A document without an id is kept only if its whole group has none.
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))["__key"]
-    kept = docs.select("__key", "doc_id").join(groups, "__key").groupBy("component_id").agg(first.alias("__key")).select("__key")
-    # Rows that repeat an id and its text are copies too, even if the text is empty.
-    return docs.join(kept, "__key", "left_semi").drop("__key").dropDuplicates(["doc_id", "text"])
+    kept = (docs.select("__key", "doc_id", F.sha2("text", 256).alias("digest")).join(groups, "__key")
+            .groupBy(group.alias("group"), wordless.alias("wordless")).agg(first.alias("__key")).select("__key"))
+    return docs.join(kept, "__key", "left_semi").drop("__key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,6 +37,10 @@ def word_shingles(text: Column, length: int) -> Column:
     return F.when(F.coalesce(text, F.lit("")).rlike(r"[\p{L}\p{N}]"), hashes)
 
 
+def _word_count(text: Column) -> Column:
+    return F.size(F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " "))
+
+
 def _small(df: DataFrame) -> DataFrame:
     """Marked for broadcast if a count proves it small enough."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -48,8 +52,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     """Pairs of a document and an item of whose distinct shingles it contains the given share or more.
 
     Returns ``doc_id, item_id, item_shingles, common_shingles``, once for each
-    pair.  Texts that are null or have no letters or digits match nothing; an
-    item of fewer words than a shingle matches only a text that consists of it.
+    pair.  Texts that are null or have no letters or digits match nothing.  An item
+    of fewer words than a shingle is one run, which matches wherever a document has it.
     Rows that repeat an id count as one document or item; rows without an id
     cannot be named and are left out.
     """
@@ -57,6 +61,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
              .select(F.col(item_id_col).cast("bigint").alias("item_id"),
                      F.explode(word_shingles(F.col(item_text_col), shingle)).alias("shingle")).distinct())
     known = materialize(known)
+    # Documents are also cut into runs as short as the shortest items, for the few lengths that occur.
+    short = [r["n"] for r in items.where(F.col(item_text_col).rlike(r"[\p{L}\p{N}]")).select(
+        _word_count(F.col(item_text_col)).alias("n")).where(F.col("n") < shingle).distinct().collect()]
+    runs = lambda text: F.concat(*(word_shingles(text, n) for n in [shingle, *sorted(short)]))
     # Sizes are rounded up to a power of two: the upper bound of the item's partition.
     sets = known.groupBy("item_id").agg(F.sort_array(F.collect_list("shingle")).alias("shingles"))
     bound = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("shingles").cast("double"))))
@@ -65,10 +73,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("doc_id"),
                                                          F.col(text_col).alias("text"))
     candidates = materialize(
-        texts.select("doc_id", F.explode(word_shingles(F.col("text"), shingle)).alias("shingle"))
+        texts.select("doc_id", F.explode(runs(F.col("text"))).alias("shingle"))
         .join(_small(wanted), "shingle").select("doc_id", "item_id").distinct())
     met = _small(candidates.select("doc_id").distinct())
-    common = (texts.join(met, "doc_id").select("doc_id", F.explode(word_shingles(F.col("text"), shingle)).alias("shingle"))
+    common = (texts.join(met, "doc_id").select("doc_id", F.explode(runs(F.col("text"))).alias("shingle"))
               .join(_small(known), "shingle").distinct()
               .groupBy("doc_id", "item_id").agg(F.count("*").alias("common_shingles")))
     sizes = known.groupBy("item_id").agg(F.count("*").alias("item_shingles"))

@@ -1,19 +1,21 @@
-"""Flat token files made from documents, for the operator that counts tokens in such files."""
+"""Documents as flat token files, the form that many training programs read, and their counts from these files.
+
+A flat file is a bare array of 16-bit ids with a separator after each document.
+"""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.binary_files import write_binary
 from panelkit.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from panelkit.llm.token_counts import document_lengths
-from panelkit.session import new_table_path
+from panelkit.session import new_table_path, ship_package
 
 SEPARATOR = 50256
 
@@ -41,9 +43,11 @@ def _tokenise(rank_file: str):
     return run
 
 
-def write_flat(docs: DataFrame, folder: str) -> None:
-    """Write the texts' token ids to flat files; each holds successive rows of one file of the table."""
-    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def write_flat(docs: DataFrame, folder: str, rank_file: str) -> None:
+    """Write the texts' token ids to flat files; each holds successive rows of one file of the table.
+
+    ``docs`` is a table read from Parquet files; a null text is an empty document."""
+    ship_package(docs.sparkSession)
     ids = docs.select("text", *_place()).mapInArrow(_tokenise(rank_file), "ids binary, source bigint, first bigint, row bigint")
     write_binary(ids.sortWithinPartitions("source", "first", "row"), "ids", folder, SEPARATOR.to_bytes(2, "little"), ("source", "first"))
 
@@ -62,9 +66,8 @@ def join_counts(docs: DataFrame, counts: DataFrame) -> DataFrame:
             .select("doc_id", F.coalesce("n_tokens", missing).alias("n_tokens"), "ended"))
 
 
-def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tokens of every document, counted in flat files that all documents were written to."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = new_table_path(spark, "flat-tokens")
-    write_flat(docs, folder)
-    return join_counts(docs, document_lengths(spark, folder, SEPARATOR))
+def flat_token_counts(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id, n_tokens, ended`` of every document, counted in flat files that all documents are written to."""
+    folder = new_table_path(docs.sparkSession, "flat-tokens")
+    write_flat(docs, folder, rank_file)
+    return join_counts(docs, document_lengths(docs.sparkSession, folder, SEPARATOR))

@@ -1,4 +1,4 @@
-"""Groups that span Arrow batches, and the connected components of links."""
+"""Groups of rows that span Arrow batches."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from panelkit.session import materialize
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -38,34 +34,3 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
                 held = []
     if held:
         yield pa.Table.from_batches(held)
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node that each linked node reaches: columns ``node`` and ``component``.
-
-    ``links`` has bigint columns ``a`` and ``b``.  Every pass hangs each node's
-    neighbours under the smallest of them, first the larger neighbours and then
-    the smaller ones, until only stars are left.  This takes a number of passes
-    that grows with the logarithm of the longest chain.  A pass joins links with
-    one minimum per node, so no node's neighbours are gathered in one place, and
-    ends in a checkpoint.
-    """
-    links = materialize(links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        hung = (both.where("b > a").join(least, "a").where("b <> least")
-                .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
-        least = hung.groupBy("a").agg(F.min("b").alias("least"))
-        joined = hung.join(least, "a")
-        links = materialize(
-            joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .union(least.select("a", F.col("least").alias("b"))).distinct())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    tops = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(tops)

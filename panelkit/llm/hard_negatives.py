@@ -25,7 +25,7 @@ from panelkit.session import ship_package, write_table
 #: Vectors and anchors that one comparison holds.
 BLOCK_VECTORS, BLOCK_ANCHORS = 8192, 512
 #: Bits for each component of an anchor when common bits are counted.
-ANCHOR_BITS = 6
+ANCHOR_BITS = 4
 SEED = 20240607
 
 
@@ -56,66 +56,66 @@ def intervals(anchors: np.ndarray, codes: np.ndarray, lengths: np.ndarray, align
     low = turned.min(axis=1, keepdims=True)
     step = np.maximum((turned.max(axis=1, keepdims=True) - low) / ((1 << ANCHOR_BITS) - 1), 1e-12)
     levels = np.rint((turned - low) / step).astype(np.uint8)
-    common = np.zeros((len(anchors), len(codes)))
+    common = np.zeros((len(anchors), len(codes)), dtype=np.uint32)
     for bit in range(ANCHOR_BITS):
         plane = _packed(levels >> bit & 1)
-        common += sum(np.bitwise_count(plane[:, w, None] & codes[None, :, w]).astype(np.float64) for w in range(codes.shape[1])) * (1 << bit)
+        for word in range(codes.shape[1]):
+            common += np.left_shift(np.bitwise_count(plane[:, word, None] & codes[None, :, word]), bit, dtype=np.uint32)
     ones = np.bitwise_count(codes).sum(axis=1)
     rounded = low + step * levels
     # The product with signs of +1 and -1, scaled to a vector of length one.
-    along = (2 * (low * ones + step * common) - rounded.sum(axis=1, keepdims=True)) / np.sqrt(width)
+    along = common * (2 * step / np.sqrt(width)) + (2 * low * ones - rounded.sum(axis=1, keepdims=True)) / np.sqrt(width)
     blur = np.sqrt(((turned - rounded) ** 2).sum(axis=1, keepdims=True))
     own = np.sqrt((turned * turned).sum(axis=1, keepdims=True))
-    across = np.sqrt(np.maximum(own ** 2 - np.maximum(np.abs(along) - blur, 0) ** 2, 0))
-    reach = alignment * blur + np.sqrt(np.maximum(1 - alignment ** 2, 0)) * across
-    slack = 1e-6 * own * lengths + 1e-6
-    return lengths * (alignment * along - reach) - slack, lengths * (alignment * along + reach) + slack
-
-
-def _scores(anchors: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The integer inner products of the wanted pairs; others get the lowest number."""
-    out = np.full(wanted.shape, np.iinfo(np.int64).min)
-    for row, columns in enumerate(wanted):
-        at = np.flatnonzero(columns)
-        out[row, at] = np.rint(vectors[at] @ anchors[row]).astype(np.int64)
-    return out
-
-
-def _highest(scores: np.ndarray, ids: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row, the columns of its highest scores; ties go to the smaller id."""
-    none = np.iinfo(np.int64).min
-    for row, own in enumerate(scores):
-        at = np.flatnonzero(own > none)
-        if len(at) > count:
-            limit = np.partition(own[at], len(at) - count)[len(at) - count]
-            at = at[own[at] >= limit]
-        if len(at):
-            yield row, at[np.lexsort((ids[at], -own[at]))][:count]
-
-
-def nearest_of_label(anchors: dict, vectors: dict, count: int) -> Iterator[tuple[int, int, int]]:
-    """The anchors' highest scores among a block's vectors of the same label: places and score."""
-    same = (anchors["label"][:, None] == vectors["label"]) & (anchors["id"][:, None] != vectors["id"])
-    low, high = intervals(anchors["vector"], vectors["code"], vectors["length"], vectors["alignment"])
-    reached = np.where(same, low, -np.inf)
-    if reached.shape[1] > count:
-        # So many are at least as high, so nothing below can be among the highest.
-        reached = np.partition(reached, reached.shape[1] - count, axis=1)[:, [reached.shape[1] - count]]
-        same &= high >= reached
-    scores = _scores(anchors["vector"], vectors["vector"], same)
-    for row, found in _highest(scores, vectors["id"], count):
-        yield from ((row, int(k), int(scores[row, k])) for k in found)
-
-
-def highest_in_range(anchors: dict, vectors: dict, count: int, shares: tuple[int, int]) -> Iterator[tuple[int, int, int]]:
-    """Like ``nearest_of_label`` for other labels, within a share of the anchor's ``positive_score``."""
-    least, most = (anchors["positive_score"][:, None] * share for share in shares)
+    reach = np.maximum(np.abs(along) - blur, 0)
+    np.sqrt(np.maximum(own ** 2 - reach ** 2, 0), out=reach)
+    reach *= np.sqrt(np.maximum(1 - alignment ** 2, 0)) * lengths
+    reach += (alignment * lengths) * blur + 1e-6 * own * lengths + 1e-6
+    along *= alignment * lengths
+    return along - reach, along + reach
+
+
+def _highest(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the highest scores; ties go to the smaller id."""
+    at = np.arange(len(scores))
+    if len(at) > count:
+        at = np.flatnonzero(scores >= np.partition(scores, len(at) - count)[len(at) - count])
+    return at[np.lexsort((ids[at], -scores[at]))][:count]
+
+
+def _scored(anchor: np.ndarray, vectors: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some vectors' places and integer inner products with one anchor."""
+    return at, np.rint(vectors[at] @ anchor).astype(np.int64)
+
+
+def nearest_of_label(anchors: dict, vectors: dict, count: int) -> Iterator[tuple]:
+    """The anchors' highest scores among a block's vectors of the same label: anchor, None, None, vector and score."""
+    for label in np.unique(anchors["label"]):
+        mine, theirs = np.flatnonzero(anchors["label"] == label), np.flatnonzero(vectors["label"] == label)
+        if not len(theirs):
+            continue
+        low, high = intervals(anchors["vector"][mine], *(vectors[c][theirs] for c in ("code", "length", "alignment")))
+        low[anchors["id"][mine, None] == vectors["id"][theirs]] = -np.inf
+        if len(theirs) > count:
+            # So many are at least as high, so nothing below can be among the highest.
+            high[high < np.partition(low, len(theirs) - count, axis=1)[:, [len(theirs) - count]]] = -np.inf
+        for row, likely in zip(mine, high):
+            at, scores = _scored(anchors["vector"][row], vectors["vector"], theirs[(likely > -np.inf) & (vectors["id"][theirs] != anchors["id"][row])])
+            for k in _highest(vectors["id"][at], scores, count):
+                yield anchors["id"][row], None, None, vectors["id"][at[k]], scores[k]
+
+
+def highest_in_range(anchors: dict, vectors: dict, count: int, shares: tuple[int, int]) -> Iterator[tuple]:
+    """For each positive of each anchor, the highest scores of other labels within a share of the positive's."""
     low, high = intervals(anchors["vector"], vectors["code"], vectors["length"], vectors["alignment"])
-    wanted = (anchors["label"][:, None] != vectors["label"]) & (100 * high >= least) & (100 * low <= most)
-    scores = _scores(anchors["vector"], vectors["vector"], wanted)
-    scores[(100.0 * scores < least) | (100.0 * scores > most)] = np.iinfo(np.int64).min
-    for row, found in _highest(scores, vectors["id"], count):
-        yield from ((row, int(k), int(scores[row, k])) for k in found)
+    for row, (ids, positives) in enumerate(zip(anchors["positive_ids"], anchors["positive_scores"])):
+        least, most = (share * positives for share in shares)
+        likely = (vectors["label"] != anchors["label"][row]) & (100 * high[row] >= least.min()) & (100 * low[row] <= most.max())
+        at, scores = _scored(anchors["vector"][row], vectors["vector"], np.flatnonzero(likely))
+        for i, positive in enumerate(ids):
+            fit = np.flatnonzero((100 * scores >= least[i]) & (100 * scores <= most[i]))
+            for k in fit[_highest(vectors["id"][at[fit]], scores[fit], count)]:
+                yield anchors["id"][row], positive, positives[i], vectors["id"][at[k]], scores[k]
 
 
 def _matrix(column: pa.ChunkedArray, width: int, kind) -> np.ndarray:
@@ -143,11 +143,11 @@ def _compare(coded: DataFrame, asked: DataFrame, width: int, search, schema: str
     counts = coded.count(), asked.count()
     blocks, groups = -(-counts[0] // BLOCK_VECTORS) or 1, -(-counts[1] // BLOCK_ANCHORS) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    one = lambda n: F.pmod(F.xxhash64("id", "positive_id"), F.lit(n)).cast("int")
-    both = coded.select("id", "label", "vector", "code", "length", "alignment", F.lit(None).cast("bigint").alias("positive_id"),
-                        F.lit(None).cast("bigint").alias("positive_score"))
-    mine = asked.select("id", "label", "vector", F.array().cast("array<bigint>").alias("code"), F.lit(0.0).alias("length"),
-                        F.lit(0.0).alias("alignment"), "positive_id", "positive_score")
+    one = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    none = F.array().cast("array<bigint>")
+    both = coded.select("id", "label", "vector", "code", "length", "alignment", none.alias("positive_ids"), none.alias("positive_scores"))
+    mine = asked.select("id", "label", "vector", none.alias("code"), F.lit(0.0).alias("length"), F.lit(0.0).alias("alignment"),
+                        "positive_ids", "positive_scores")
     dealt = (both.select("*", F.lit(False).alias("asks"), one(blocks).alias("block"), every(groups).alias("group"))
              .union(mine.select("*", F.lit(True).alias("asks"), every(blocks).alias("block"), one(groups).alias("group"))))
 
@@ -158,18 +158,14 @@ def _compare(coded: DataFrame, asked: DataFrame, width: int, search, schema: str
                 continue
             sides = []
             for part in (group.filter(pa.array(asks)), group.filter(pa.array(~asks))):
-                side = {c: part.column(c).to_numpy() for c in ("id", "length", "alignment", "label", "positive_id", "positive_score")}
+                side = {c: part.column(c).to_numpy() for c in ("id", "length", "alignment", "label", "positive_ids", "positive_scores")}
                 side["vector"] = _matrix(part.column("vector"), width, np.float64)
                 side["code"] = _matrix(part.column("code"), -(-width // 64), np.int64).view(np.uint64)
                 sides.append(side)
-            anchors, vectors = sides
-            found = list(search(anchors, vectors))
+            found = list(search(*sides))
             if found:
-                rows, columns, scores = (np.array(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors["id"][rows]), pa.array(anchors["positive_id"][rows], pa.int64(), from_pandas=True),
-                     pa.array(anchors["positive_score"][rows], pa.int64(), from_pandas=True), pa.array(vectors["id"][columns]), pa.array(scores)],
-                    ["anchor_id", "positive_id", "positive_score", "found_id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*found)],
+                                                 ["anchor_id", "positive_id", "positive_score", "found_id", "score"])
 
     return (dealt.repartition(blocks * groups, "block", "group").sortWithinPartitions("block", "group").mapInArrow(run, schema))
 
@@ -203,12 +199,13 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
         _encode(width), "id bigint, label bigint, vector array<bigint>, code array<bigint>, length double, alignment double"), spark, "sign-codes")
     asked = usable(anchors).dropDuplicates(["id"])
     schema = "anchor_id bigint, positive_id bigint, positive_score bigint, found_id bigint, score bigint"
-    unknown = F.lit(None).cast("bigint")
-    near = _compare(coded, asked.select("*", unknown.alias("positive_id"), unknown.alias("positive_score")), width,
+    none = F.array().cast("array<bigint>")
+    near = _compare(coded, asked.select("*", none.alias("positive_ids"), none.alias("positive_scores")), width,
                     lambda a, v: nearest_of_label(a, v, positives), schema)
-    chosen = _first(near, ["anchor_id"], positives).select(
-        F.col("anchor_id").alias("id"), F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score"))
-    pairs = write_table(asked.join(chosen, "id"), spark, "anchor-positives")
+    chosen = _first(near, ["anchor_id"], positives).groupBy(F.col("anchor_id").alias("id")).agg(
+        F.array_sort(F.collect_list(F.struct("found_id", "score"))).alias("chosen"))
+    pairs = write_table(asked.join(chosen, "id").select(
+        "id", "label", "vector", F.col("chosen.found_id").alias("positive_ids"), F.col("chosen.score").alias("positive_scores")), spark, "anchor-positives")
     found = _compare(coded, pairs, width, lambda a, v: highest_in_range(a, v, negatives, shares), schema)
     return _first(found, ["anchor_id", "positive_id"], negatives).select(
         "anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -54,6 +54,8 @@ class NeighbourModel:
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
+    #: The score of a text without words, which resembles nothing: the mean label.
+    usual: float
 
     def project(self, described: np.ndarray) -> np.ndarray:
         latent = (described * self.weights) @ self.axes
@@ -61,7 +63,9 @@ class NeighbourModel:
 
     def score(self, described: np.ndarray) -> np.ndarray:
         """The similarity-weighted share of label 1 among each text's nearest neighbours."""
-        out = np.empty(len(described))
+        out = np.full(len(described), self.usual)
+        if not len(self.labels):
+            return out
         for start in range(0, len(described), 512):
             part = described[start:start + 512]
             similar = self.project(part) @ self.vectors.T
@@ -69,7 +73,7 @@ class NeighbourModel:
             # Only what a neighbour has beyond the farthest one's similarity sets it apart.
             weight = np.maximum(np.take_along_axis(similar, near, axis=1), 0) ** 8 + 1e-9
             out[start:start + 512] = (weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1)
-        return np.clip(out, 0, 1)
+        return np.where(described.any(axis=1), np.clip(out, 0, 1), self.usual)
 
 
 def fit(described: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 15) -> NeighbourModel:
@@ -82,7 +86,7 @@ def fit(described: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbo
         random, _ = np.linalg.qr(weighted.T @ (weighted @ random))
     _, _, axes = np.linalg.svd(weighted @ random, full_matrices=False)
     axes = (random @ axes.T)[:, :dimensions].astype(np.float32)
-    model = NeighbourModel(weights, axes, np.empty(0), labels.astype(np.float32), min(neighbours, len(labels)))
+    model = NeighbourModel(weights, axes, np.empty(0), labels.astype(np.float32), min(neighbours, len(labels)), float(labels.mean()))
     model.vectors = model.project(described)
     return model
 
@@ -100,7 +104,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
 
     At most ``sample`` labelled rows, spread by a hash of their ids, are used:
     they are the vectors sent to every task, 17 kB each while the model is
-    fitted and 200 bytes afterwards.  Rows without a label or text are skipped.
+    fitted and 200 bytes afterwards.  Rows without a label or text are skipped;
+    if none is left, every text scores 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -109,7 +114,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
     rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text")
             .mapInArrow(_describe_rows, "label int, described binary").toArrow())
     if not rows.num_rows:
-        raise ValueError("there is no labelled text to learn from")
+        none = np.empty((0, 1), dtype=np.float32)
+        return NeighbourModel(none, none, none, none[:, 0], 0, 0.5)
     described = np.frombuffer(b"".join(rows.column("described").to_pylist()), dtype=np.float32)
     return fit(described.reshape(rows.num_rows, -1), rows.column("label").to_numpy())
 
@@ -117,8 +123,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality"
 def score_quality(docs: DataFrame, model: NeighbourModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """Adds a score from 0 to 1, higher for likelier good quality, replacing a column of that name.
 
-    Only the text counts.  Null and empty texts resemble no labelled one; they
-    get the mean label of arbitrary neighbours, the same for each of them.
+    Only the text counts.  Texts without words, null ones included, get the mean
+    label of the texts learned from.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.llm.byte_bpe import encoding_digests
 from panelkit.llm.decontamination import benchmark_matches
 from panelkit.llm.filter_audit import filter_audit
+from panelkit.llm.flat_files import flat_token_counts
 from panelkit.llm.html_text import main_text
 from panelkit.llm.near_duplicates import near_duplicates
 from panelkit.llm.quality import quality_table
@@ -49,6 +50,11 @@ def benchmark_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return benchmark_matches(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
 
 
+def token_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every document to flat token files and count its tokens there."""
+    return flat_token_counts(_table(spark, source_dir, "documents"), tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
 def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Remove passages of 50 words or more that an earlier document holds."""
     return without_repeats(_table(spark, source_dir, "documents"), length=50)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.words import hashed_words, window_hashes
-from panelkit.session import ship_package, write_table
+from panelkit.session import materialize, ship_package, write_table
 
 #: Words of a seed. Longer seeds are rarer by chance, shorter ones leave fewer anchors.
 SEED = 12
@@ -130,7 +130,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stretches = described.where("id is not null").select("id", F.inline("stretches"))
     shared = stretches.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
     seeded = write_table(stretches.join(shared, "anchor"), spark, "seeded")
-    first = seeded.groupBy("anchor", "content").agg(F.min("id").alias("first"))
+    # Minima are stored before they are joined, so Spark can split the join at a very frequent passage.
+    first = materialize(seeded.groupBy("anchor", "content").agg(F.min("id").alias("first")))
     varied = first.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     held = seeded.join(first, ["anchor", "content"])
     whole = held.where("first < id").select("id", "start", (F.col("start") + F.col("width") + length - 1).alias("end"))
@@ -139,8 +140,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .agg(F.collect_list(F.struct("start", "width", "anchor")).alias("stretches")))
     windows = write_table(texts.join(partial, "id").select("id", "text", "stretches").mapInArrow(
         _windows(length), "anchor bigint, window bigint, id bigint, start int"), spark, "windows")
-    earliest = (windows.groupBy("anchor", "window").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                .where("low < high").select("anchor", "window", "low"))
+    earliest = materialize(windows.groupBy("anchor", "window").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                           .where("low < high").select("anchor", "window", "low"))
     extended = (windows.join(earliest, ["anchor", "window"]).where("low < id")
                 .select("id", "start", (F.col("start") + length).alias("end")))
     return described.select("id", "n_words", "digest"), whole.union(extended)

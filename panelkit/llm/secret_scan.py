@@ -10,6 +10,9 @@ each encoding and length decides which strings are too regular to be random.
 Judging each length by itself keeps the many short strings, on which the tests
 have little power, from setting the bar for long ones.
 
+Most strings without a digit are words.  They have to look random by a rule that
+depends on no other string: their letters must be rare ones on average.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -41,8 +44,12 @@ ALPHABETS = (
     ("base62", _LETTERS + _LETTERS.upper() + _DIGITS),
     ("base64", _LETTERS + _LETTERS.upper() + _DIGITS + "+/"),
 )
+#: Mean place of letters in the order of their frequency: about 6 in words and 12.5 in random strings.
+RANDOM_PLACE = 9.5
 #: p-values are counted in steps of a twentieth of a power of ten, up to this many.
 P_STEPS = 400
+#: The step of FALSE_DISCOVERIES itself, for encodings and lengths with too few strings to set their own.
+USUAL_STEP = 34
 
 
 def _pieces(text: Column, kind: str) -> Column:
@@ -90,6 +97,13 @@ def randomness(strings: DataFrame, column: str = "hit") -> DataFrame:
     return coded.withColumn("p", F.exp(-joint) * (1 + joint + joint * joint / 2)).drop("__codes", "__size", "__alphabet")
 
 
+def random_letters(string: Column, least: int = 20) -> Column:
+    """Whether a string has at least so many letters, and letters as rare as random ones are."""
+    letters = F.regexp_replace(F.lower(string), "[^a-z]", "")
+    places = F.aggregate(F.split(letters, ""), F.lit(0), lambda total, c: total + F.instr(F.lit(_LETTERS), c) - 1)
+    return (F.length(letters) >= least) & (places >= F.length(letters) * RANDOM_PLACE)
+
+
 def _regular_below(tested: DataFrame) -> DataFrame:
     """Per encoding and length: the p-value step from which strings count as regular.
 
@@ -122,14 +136,16 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     known = found.where(F.col("kind") < 3).where(
         (F.col("kind") == 0) & (F.length(F.regexp_extract("hit", PATTERNS["assign"], 2)) >= 8)
         | (F.col("kind") == 1) & (F.length("hit") >= 16) | (F.col("kind") == 2))
-    # Random codes of this length without a digit are rare, words are not.
-    tested = (randomness(found.where(F.col("kind") == 3).where(F.col("hit").rlike("[0-9]")))
+    digit = F.col("hit").rlike("[0-9]")
+    lettered = found.where(F.col("kind") == 3).where(~digit & random_letters(F.col("hit")))
+    tested = (randomness(found.where(F.col("kind") == 3).where(digit))
               .withColumn("length", F.floor(F.log2(F.length("hit").cast("double")) * 2).cast("int"))
               .withColumn("step", F.least(F.floor(-F.log10(F.greatest("p", F.lit(1e-30))) * 20), F.lit(P_STEPS)).cast("int")))
     tested = write_table(tested.select("row", "start", "kind", "end", "encoding", "length", "step"), docs.sparkSession, "tested-strings")
     random = (tested.join(F.broadcast(_regular_below(tested)), ["encoding", "length"], "left")
-              .where(F.col("from_step").isNull() | (F.col("step") < F.col("from_step"))))
-    spans = (known.select("row", "start", "kind", "end").union(random.select("row", "start", "kind", "end"))
+              .where(F.col("step") < F.coalesce("from_step", F.lit(USUAL_STEP))))
+    place = ["row", "start", "kind", "end"]
+    spans = (known.select(*place).union(random.select(*place)).union(lettered.select(*place))
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")))
     none = F.array().cast("array<struct<start: int, kind: int, end: int>>")
     return (rows.select("row", "other").join(spans, "row", "left")

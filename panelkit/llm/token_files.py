@@ -9,12 +9,17 @@ blocks are, so tasks read and decode any of them alone.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,16 +29,28 @@ from panelkit.session import materialize, ship_package
 
 BLOCK_IDS = 1 << 18
 NO_ID = np.iinfo(np.int64).min
-#: Encoded words that a task remembers.
-CACHED_WORDS = 400_000
+#: Encoded words that a Python worker remembers from one task to the next, about 150 MB.
+CACHED_WORDS = 800_000
+
+
+#: Words of printable ASCII and accented Latin letters, whose classes and lower case are the same everywhere.
+LATIN = re.compile("[!-~À-ÖØ-öø-įı-ſ]+")
+
+
+def _byte_letters() -> list[str]:
+    """The character that byte-level vocabularies write for each byte: itself if it is visible, else one from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
 class WordEncoder:
-    """Encodes texts with a ``tokenizers`` file whose pre-tokenizer never joins across spaces.
+    """Encodes texts with a ``tokenizers`` file that splits by a pattern within words and then works on bytes.
 
-    Each distinct word is encoded once: the library normalises, splits and
-    encodes the new words of a batch, and texts are put together from them.
-    Words that hold the text of a special token go through the library whole.
+    Each distinct word is encoded once, and so is each distinct piece of the
+    words; texts are put together from them.  Latin words are split here by
+    the file's own pattern and others by the library, which is slower.  Words that
+    hold the text of a special token go through the library whole.
     """
 
     def __init__(self, path: str):
@@ -41,31 +58,37 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(path, encoding="utf-8") as file:
+            steps = json.load(file)["pre_tokenizer"]["pretokenizers"]
+        self.split = regex.compile(steps[0]["pattern"]["Regex"] + "|\n").findall
+        self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, list[int]] = {}
 
     def _learn(self, words: list[str]) -> None:
-        plain = []
+        latin, others = [], []
         for word in words:
-            if any(s in word for s in self.special):
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self.known[word] = np.array(ids, dtype="<u2").tobytes()
+            if "<" in word and any(s in word for s in self.special):
+                self.known[word] = array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
             else:
-                plain.append(word)
-        normalise, tokenize = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
-        for start in range(0, len(plain), 5000):
-            part = plain[start:start + 5000]
-            clean = [normalise(w) if not w.isascii() or not w.isprintable() else w.lower() for w in part]
-            ends = np.cumsum([len(w) + 1 for w in clean])
-            found = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ".join(clean))
-            owner = np.searchsorted(ends, [at[0] for _, at in found], side="right").tolist()
-            ids: list[list[int]] = [[] for _ in part]
-            for (piece, _), k in zip(found, owner):
-                known = self.pieces.get(piece)
-                if known is None:
-                    known = self.pieces[piece] = [t.id for t in tokenize(piece)]
-                ids[k] += known
-            self.known.update((w, np.array(x, dtype="<u2").tobytes()) for w, x in zip(part, ids))
+                (latin if LATIN.fullmatch(word) else others).append(word)
+        tokenize = self.tokenizer.model.tokenize
+        ids: list[int] = []
+        word = iter(latin)
+        # A line break, which no word holds, ends each of them.
+        for piece in self.split("\n".join(latin).lower() + "\n" if latin else ""):
+            if piece == "\n":
+                self.known[next(word)] = array("H", ids).tobytes()
+                ids = []
+                continue
+            known = self.pieces.get(piece)
+            if known is None:
+                shown = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
+                known = self.pieces[piece] = [t.id for t in tokenize(shown)]
+            ids += known
+        for word in others:
+            found = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))
+            self.known[word] = array("H", [t.id for piece, _ in found for t in tokenize(piece)]).tobytes()
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 16-bit integers."""
@@ -76,6 +99,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
+
+
 def _tokenise(path: str, end_id: int):
     end = end_id.to_bytes(2, "little")
 
@@ -89,7 +118,7 @@ def _tokenise(path: str, end_id: int):
             ["doc_ids", "lengths", "size", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, ids, documents, size = WordEncoder(path), [], [], 0
+        coder, ids, documents, size = _encoder(path), [], [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
