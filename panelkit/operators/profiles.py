@@ -201,3 +201,28 @@ def cluster_profiles(assigned: DataFrame, catalog: DataFrame | None = None,
                     F.coalesce("distinctive_low", empty).alias("distinctive_low"),
                     "key_stats", "centroid")
             .orderBy("run_id", "cluster"))
+
+
+def run_agreement(assignments: DataFrame) -> DataFrame:
+    """How far any two runs group the same units together: the adjusted Rand index of their shared units.
+
+    A unit with several clusters in a run takes the smallest, and -1 is a cluster
+    like any other.  Pairs of units follow from cluster sizes, so none is listed.
+    Columns: run_a, run_b (the greater), units, together_a, together_b,
+    together_both (pairs of units that share a cluster) and agreement.  Runs that
+    share fewer than two units are left out.
+    """
+    members = materialize(assignments.groupBy("run_id", "iso_code").agg(F.min("cluster").alias("cluster")))
+    side = lambda name: members.select(F.col("run_id").alias(f"run_{name}"), "iso_code", F.col("cluster").alias(name))
+    cells = side("a").join(side("b"), "iso_code").where("run_a < run_b").groupBy("run_a", "run_b", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    cells = materialize(cells)
+    pairs = lambda: F.sum(F.col("n") * (F.col("n") - 1) / 2).cast("bigint")
+    runs = ["run_a", "run_b"]
+    within = lambda name: (cells.groupBy(*runs, name).agg(F.sum("n").alias("n")).groupBy(*runs).agg(pairs().alias(f"together_{name}")))
+    table = (cells.groupBy(*runs).agg(F.sum("n").alias("units"), pairs().alias("together_both"))
+             .join(within("a"), runs).join(within("b"), runs).where("units > 1"))
+    a, b = F.col("together_a").cast("double"), F.col("together_b").cast("double")
+    expected = a * b / (F.col("units") * (F.col("units") - 1) / 2)
+    spread = (a + b) / 2 - expected
+    return table.select(*runs, "units", "together_a", "together_b", "together_both",
+                        F.when(spread == 0, F.lit(1.0)).otherwise((F.col("together_both") - expected) / F.nullif(spread, F.lit(0.0))).alias("agreement"))

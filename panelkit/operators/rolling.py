@@ -57,3 +57,31 @@ def continent_totals(panel: DataFrame) -> DataFrame:
     return reached.where(" or ".join(f"_new_{m} > 0" for m in TOTALS)).select(
         "continent", "date", *[F.when(F.col(f"_new_{m}") > 0, F.col(m)).alias(m) for m in TOTALS],
         F.col("_new_total_cases").cast("bigint").alias("units"))
+
+
+def death_lag(panel: DataFrame, max_lag: int = 8) -> DataFrame:
+    """How closely weekly deaths follow the cases of some weeks before, for every code and lag.
+
+    ``panel`` has one row per code and date.  Weeks begin on Mondays, and a week
+    without a value is missing.  Columns: iso_code, lag (0 to ``max_lag`` weeks), weeks
+    (that have cases, and deaths that much later), correlation (null below two
+    weeks or if one side is constant) and is_best: true for the smallest lag
+    within 1e-9 of the code's highest correlation.
+    """
+    week = F.datediff(F.trunc("date", "week"), F.lit("1970-01-05").cast("date")) / 7
+    weekly = materialize(panel.groupBy("iso_code", week.cast("int").alias("week")).agg(
+        F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths")))
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
+    # Deaths move back by the lag, so both sides meet in one aggregation and a null code needs no join.
+    moved = (weekly.select("iso_code", lags, "week", "cases", F.lit(None).cast("double").alias("deaths"))
+             .unionByName(weekly.select("iso_code", lags, "week", F.lit(None).cast("double").alias("cases"), "deaths")
+                          .withColumn("week", F.col("week") - F.col("lag"))))
+    pairs = moved.groupBy("iso_code", "lag", "week").agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
+    both = F.col("cases").isNotNull() & F.col("deaths").isNotNull()
+    c, d = (F.when(both, F.col(side)) for side in ("cases", "deaths"))
+    found = pairs.groupBy("iso_code", "lag").agg(
+        F.count(c).alias("weeks"), F.when((F.min(c) < F.max(c)) & (F.min(d) < F.max(d)), F.corr(c, d)).alias("correlation"))
+    code = Window.partitionBy("iso_code")
+    near = F.col("correlation") >= F.max("correlation").over(code) - 1e-9
+    best = F.min(F.when(near, F.col("lag"))).over(code)
+    return found.select("iso_code", "lag", "weeks", "correlation", F.coalesce(F.col("lag") == best, F.lit(False)).alias("is_best"))

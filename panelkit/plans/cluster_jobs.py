@@ -115,6 +115,11 @@ def cluster_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
                  F.count_distinct(F.when(F.col("cluster") == -1, F.col("iso_code"))).alias("noise_members")))
 
 
+def run_agreement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far any two saved runs group the same units together."""
+    return prof.run_agreement(read_assignments(spark, source_dir))
+
+
 def assigned_rows(spark: SparkSession, source_dir: str, run_id: int | None = None,
                   all_runs: bool = False) -> DataFrame:
     features = prepare_features_job(spark, source_dir)

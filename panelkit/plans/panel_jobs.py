@@ -13,8 +13,10 @@ from panelkit.functions.scaling import check_metric
 from panelkit.operators import panel as ops
 from panelkit.operators.changes import change_counts, keyed_changes
 from panelkit.operators.distribution import band_values, quantile_bands
+from panelkit.operators.peers import peer_comparison
+from panelkit.operators.publish import delivery_report, publish, set_aside
 from panelkit.operators.quality import duplicate_report, panel_quality_report
-from panelkit.operators.rolling import continent_totals, incidence
+from panelkit.operators.rolling import continent_totals, death_lag, incidence
 from panelkit.operators.upsert import as_versions, latest_versions, panel_upsert
 from panelkit.session import new_table_path, write_table
 from panelkit.sources.csv_export import read_csv_export
@@ -68,6 +70,30 @@ def location_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.location_conflicts(read_panel(spark, source_dir))
 
 
+def death_lag_job(spark: SparkSession, source_dir: str, max_lag: int = 8) -> DataFrame:
+    """By how many weeks reported deaths follow reported cases in each unit, corrections merged."""
+    return death_lag(panel_upsert_job(spark, source_dir), max_lag)
+
+
+def panel_publish_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write the panel that analyses read; rows it cannot use go to a table of their own, with the reason."""
+    folder = output or new_table_path(spark, "published")
+    panel, corrections = read_panel(spark, source_dir), read_corrections(spark, source_dir)
+    write_table(set_aside(panel, corrections), spark, "quarantine", f"{folder}/quarantine")
+    return write_table(publish(panel_upsert_job(spark, source_dir), panel), spark, "panel", f"{folder}/panel")
+
+
+def peer_comparison_job(spark: SparkSession, source_dir: str, peers: int = 5) -> DataFrame:
+    """Compare each unit of the published panel with the units most like it."""
+    return peer_comparison(ops.latest_snapshot(panel_publish_job(spark, source_dir)), peers)
+
+
+def delivery_report_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
+    """Write what each delivery of corrections did to the panel as it stood then."""
+    report = delivery_report(read_panel(spark, source_dir), read_corrections(spark, source_dir))
+    return write_table(report, spark, "delivery_report", output)
+
+
 #: The tables that a dashboard is served from: their keys and how a panel yields them.
 DASHBOARD_TABLES = {
     "entity_directory": (["iso_code"], ops.entity_directory),
