@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.scaling import RATE_METRICS, per_million_guarded, per_million_plain
-from panelkit.functions.stats import describe, fill_empty_groups, sort_small, valid_quantile
+from panelkit.functions.stats import describe, describe_approx, fill_empty_groups, sort_small, valid_quantile
 from panelkit.session import bounded_broadcast, materialize
 
 SUMMARY_COLUMNS = ["n", "mean", "median", "min", "max", "std", "mad"]
@@ -130,7 +130,8 @@ def quantile_bands(values: DataFrame, q=0.9, approx: bool = False) -> DataFrame:
     quantiles = [("p25", 0.25), ("median", 0.5), ("p75", 0.75)]
     if qv is not None:
         quantiles.append(("pq", qv))
-    stats = describe(values, ["date"], quantiles=quantiles, mad=False, approx=approx)
+    stats = (describe_approx(values, ["date"], quantiles=quantiles) if approx
+             else describe(values, ["date"], quantiles=quantiles, mad=False))
     std = F.coalesce(F.col("std"), F.lit(0.0))
     pq = F.col("pq") if qv is not None else F.lit(None).cast("double")
     return (stats.select("date", "mean", std.alias("std"),

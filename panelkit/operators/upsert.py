@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import bounded_broadcast
 from panelkit.sources.panel import PANEL_COLUMNS
 
 UPSERT_COLUMNS = PANEL_COLUMNS + ["source", "delivery_id", "delivered_at"]
@@ -50,4 +51,14 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def panel_upsert(panel: DataFrame, corrections: DataFrame) -> DataFrame:
-    return latest_versions(as_versions(panel, corrections))
+    """The panel with its corrections merged in.
+
+    Most keys have a single version.  A count over the keys alone finds the
+    others, and only their rows are ranked; all other rows pass through without
+    being shuffled, as long as the keys with several versions can be broadcast.
+    """
+    versions = as_versions(panel, corrections).where(F.col("date").isNotNull())
+    keys = versions.groupBy(F.col("iso_code").alias("_code"), F.col("date").alias("_date")).agg(F.count(F.lit(1)).alias("_n"))
+    several = bounded_broadcast(keys.where(F.col("_n") > 1).select("_code", "_date"))
+    same = F.col("iso_code").eqNullSafe(F.col("_code")) & (F.col("date") == F.col("_date"))
+    return versions.join(several, same, "left_anti").unionByName(latest_versions(versions.join(several, same, "left_semi")))
