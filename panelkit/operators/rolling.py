@@ -79,8 +79,10 @@ def death_lag(panel: DataFrame, max_lag: int = 8) -> DataFrame:
     pairs = moved.groupBy("iso_code", "lag", "week").agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
     both = F.col("cases").isNotNull() & F.col("deaths").isNotNull()
     c, d = (F.when(both, F.col(side)) for side in ("cases", "deaths"))
+    # Aggregates are computed before any condition on them, and corr fails on a constant side.
+    r = F.try_divide(F.covar_pop(c, d), F.stddev_pop(c) * F.stddev_pop(d))
     found = pairs.groupBy("iso_code", "lag").agg(
-        F.count(c).alias("weeks"), F.when((F.min(c) < F.max(c)) & (F.min(d) < F.max(d)), F.corr(c, d)).alias("correlation"))
+        F.count(c).alias("weeks"), F.when((F.min(c) < F.max(c)) & (F.min(d) < F.max(d)), r).alias("correlation"))
     code = Window.partitionBy("iso_code")
     near = F.col("correlation") >= F.max("correlation").over(code) - 1e-9
     best = F.min(F.when(near, F.col("lag"))).over(code)
