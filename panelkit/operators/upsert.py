@@ -4,15 +4,19 @@ The winner of a key is the maximum of a ranking struct: corrections before
 panel rows, then delivery time, delivery id, and finally the 31 typed values
 in table order (nulls lowest).  Because the ranking is a total order and the
 winning row is kept whole, the merge is a single associative aggregation:
-map-side combined, insensitive to arrival order, and idempotent, so applying
-the same corrections again changes nothing.
+insensitive to arrival order, and idempotent, so applying the same corrections
+again changes nothing.  Rows are dealt to tasks by key first: choosing among wide
+rows sorts them, which would otherwise happen twice, and once over whole files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.session import task_count
 from panelkit.sources.panel import PANEL_COLUMNS
 
 UPSERT_COLUMNS = PANEL_COLUMNS + ["source", "delivery_id", "delivered_at"]
@@ -33,14 +37,18 @@ def as_versions(panel: DataFrame, corrections: DataFrame | None = None) -> DataF
     return base.unionByName(fixes)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Reduce candidate versions to the winning row of each (code, date)."""
+def latest_versions(versions: DataFrame, deal_by: Sequence[str] = ("iso_code", "date")) -> DataFrame:
+    """Reduce candidate versions to the winning row of each (code, date).
+
+    ``deal_by`` names those of the two columns that decide which task gets a row.
+    """
     rank = F.struct(
         (F.col("source") == "correction").alias("_is_correction"),
         F.col("delivered_at").alias("_at"), F.col("delivery_id").alias("_id"),
         *[F.col(c).alias(f"_v_{c}") for c in PANEL_COLUMNS if c not in ("iso_code", "date")],
         F.col("source").alias("_source"))
     winner = (versions.where(F.col("date").isNotNull())
+              .repartition(task_count(versions), *deal_by)
               .groupBy("iso_code", "date").agg(F.max(rank).alias("_w")))
     cols = []
     for c in PANEL_COLUMNS:

@@ -141,7 +141,8 @@ def correction_stream_upsert_job(spark: SparkSession, source_dir: str, table: st
          .parquet(f"{root}/batch_id={batch_id}"))
 
     if not versions(spark, root):
-        write_version(latest_versions(as_versions(read_panel(spark, source_dir))), -1)
+        # Dealt by date, each task writes to few months.
+        write_version(latest_versions(as_versions(read_panel(spark, source_dir)), ["date"]), -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fixes = type_panel(batch, keep=("delivery_id", "delivered_at")).where(F.col("date").isNotNull())
@@ -152,7 +153,7 @@ def correction_stream_upsert_job(spark: SparkSession, source_dir: str, table: st
         newest = newest_partitions(spark, root, before=batch_id)
         touched = [newest[m] for m in sorted(months & newest.keys())]
         current = spark.read.parquet(*touched) if touched else fixes.where(F.lit(False))
-        write_version(latest_versions(as_versions(current, fixes)), batch_id)
+        write_version(latest_versions(as_versions(current, fixes), ["date"]), batch_id)
 
     rows = read_files(spark, source_dir, "panel_corrections", RAW_CORRECTIONS_SCHEMA,
                       max_files_per_trigger)

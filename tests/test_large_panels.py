@@ -23,3 +23,8 @@ def test_typing_does_not_sort_the_export(spark, tmp_path):
         rows.write.mode("append").parquet(panel_path(str(tmp_path)))
     found = [str(r["date"]) for r in read_panel(spark, str(tmp_path)).select("date").collect()]
     assert found == days * spark.sparkContext.defaultParallelism
+
+
+def test_merge_sorts_rows_only_after_dealing_them_by_key(spark):
+    merged = latest_versions(as_versions(typed_panel(spark)))
+    assert "Sort" not in plan(merged).split("Exchange")[-1]
