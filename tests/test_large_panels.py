@@ -28,3 +28,12 @@ def test_typing_does_not_sort_the_export(spark, tmp_path):
 def test_merge_sorts_rows_only_after_dealing_them_by_key(spark):
     merged = latest_versions(as_versions(typed_panel(spark)))
     assert "Sort" not in plan(merged).split("Exchange")[-1]
+
+
+def test_latest_values_compare_only_rows_of_the_latest_dates(spark):
+    day = lambda d: dt.date(2021, 1, d)
+    rows = [("A", day(1), 1.0, None), ("A", day(2), None, None), ("A", day(1), 5.0, None), (None, day(3), 2.0, None), ("B", day(1), None, None)]
+    panel = spark.createDataFrame(rows, "location string, date date, x double, y double")
+    found = ops.latest_values(panel, "location", ["x", "y"])
+    assert "LeftSemi" in plan(found)
+    assert {tuple(r) for r in found.collect()} == {("A", 5.0, None), (None, 2.0, None), ("B", None, None)}
