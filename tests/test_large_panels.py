@@ -37,3 +37,10 @@ def test_latest_values_compare_only_rows_of_the_latest_dates(spark):
     found = ops.latest_values(panel, "location", ["x", "y"])
     assert "LeftSemi" in plan(found)
     assert {tuple(r) for r in found.collect()} == {("A", 5.0, None), (None, 2.0, None), ("B", None, None)}
+
+
+def test_ordered_panel_deals_rows_to_more_tasks_as_they_grow(spark):
+    big = typed_panel(spark).crossJoin(spark.range(8_000)).drop("id")
+    ordered = ops.ordered_panel(big)
+    assert ordered.rdd.getNumPartitions() > 1
+    assert ordered.agg(F.max("row_rank")).first()[0] <= big.count()
