@@ -16,9 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.session import materialize
+from panelkit.session import bounded_broadcast, materialize
 
 BUCKET = 0.05
+#: Cells of the n x n matrix that one task looks after, and the most tasks.
+CELLS_PER_TASK = 10_000_000
+MOST_TASKS = 2_000
 
 
 def _score(a: F.Column, b: F.Column) -> F.Column:
@@ -37,13 +40,18 @@ def value_pairs(nodes: DataFrame, attribute: str = "human_development_index") ->
             .where(F.col("score") > 0))
 
 
+def _node_pairs(nodes: DataFrame, pairs: DataFrame, attribute: str) -> DataFrame:
+    """Nodes (src, dst) of each pair of values, dealt to more tasks the more pairs there are."""
+    held = materialize(nodes.select(F.col("location").alias("src"), F.col(attribute).alias("v1")))
+    n = held.count()
+    spread = held.repartition(min(MOST_TASKS, n * n // CELLS_PER_TASK + 1), "src")
+    others = bounded_broadcast(held.select(F.col("src").alias("dst"), F.col("v1").alias("v2")), 2_000_000, materialized=True)
+    return spread.join(F.broadcast(pairs), "v1").join(others, "v2")
+
+
 def similarity_scores(nodes: DataFrame, attribute: str = "human_development_index") -> DataFrame:
     """Every ordered pair of nodes (diagonal included) with a positive score."""
-    pairs = value_pairs(nodes, attribute)
-    left = nodes.select(F.col("location").alias("src"), F.col(attribute).alias("v1"))
-    right = nodes.select(F.col("location").alias("dst"), F.col(attribute).alias("v2"))
-    return (left.join(pairs, "v1").join(right, "v2")
-            .select("src", "dst", "score"))
+    return _node_pairs(nodes, value_pairs(nodes, attribute), attribute).select("src", "dst", "score")
 
 
 def similarity_edges(nodes: DataFrame, attribute: str = "human_development_index") -> DataFrame:

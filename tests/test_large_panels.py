@@ -44,3 +44,9 @@ def test_ordered_panel_deals_rows_to_more_tasks_as_they_grow(spark):
     ordered = ops.ordered_panel(big)
     assert ordered.rdd.getNumPartitions() > 1
     assert ordered.agg(F.max("row_rank")).first()[0] <= big.count()
+
+
+def test_similarity_pairs_come_from_several_tasks(spark):
+    nodes = spark.range(5_000).select(F.concat(F.lit("unit "), "id").alias("location"),
+                                      (F.col("id") % 500 / 500.0).alias("human_development_index"))
+    assert graph.similarity_scores(nodes).rdd.getNumPartitions() > 1
