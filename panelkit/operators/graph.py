@@ -56,8 +56,10 @@ def similarity_scores(nodes: DataFrame, attribute: str = "human_development_inde
 
 def similarity_edges(nodes: DataFrame, attribute: str = "human_development_index") -> DataFrame:
     """One weighted edge per unordered pair of distinct nodes, src < dst."""
-    return (similarity_scores(nodes, attribute).where(F.col("src") < F.col("dst"))
-            .select("src", "dst", F.col("score").alias("weight")))
+    # Each pair of different values is met once, in one direction.
+    pairs = value_pairs(nodes, attribute).where("v1 <= v2")
+    return (_node_pairs(nodes, pairs, attribute).where("v1 < v2 or src < dst")
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), F.col("score").alias("weight")))
 
 
 def similarity_nodes(nodes: DataFrame, attribute: str = "human_development_index") -> DataFrame:
