@@ -27,8 +27,9 @@ def publish(merged: DataFrame, known_codes: DataFrame) -> DataFrame:
     rows = merged.join(known_codes.select("iso_code").distinct(), "iso_code", "left_semi")
     history = Window.partitionBy("iso_code").orderBy("date")
     before = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = history.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(before), F.first(c, ignorenulls=True).over(after)) for c in ATTRIBUTES}
+    # Read backwards, later rows are a growing frame as well; a shrinking one is read anew for every row.
+    after = Window.partitionBy("iso_code").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = {c: F.coalesce(F.last(c, ignorenulls=True).over(before), F.last(c, ignorenulls=True).over(after)) for c in ATTRIBUTES}
     latest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("date", c)))[c].alias(f"_{c}")
     units = rows.groupBy("iso_code").agg(latest("location"), latest("continent"))
     shared = units.where("_location is not null").groupBy("_location").agg((F.count(F.lit(1)) > 1).alias("_shared"))

@@ -50,3 +50,8 @@ def test_similarity_pairs_come_from_several_tasks(spark):
     nodes = spark.range(5_000).select(F.concat(F.lit("unit "), "id").alias("location"),
                                       (F.col("id") % 500 / 500.0).alias("human_development_index"))
     assert graph.similarity_scores(nodes).rdd.getNumPartitions() > 1
+
+
+def test_publish_reads_no_shrinking_frames(spark):
+    panel = typed_panel(spark).where("date is not null")
+    assert "unboundedfollowing" not in plan(publish(panel, panel)).lower()
