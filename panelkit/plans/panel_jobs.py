@@ -17,7 +17,7 @@ from panelkit.operators.peers import peer_comparison
 from panelkit.operators.publish import delivery_report, publish, set_aside
 from panelkit.operators.quality import duplicate_report, panel_quality_report
 from panelkit.operators.rolling import continent_totals, death_lag, incidence
-from panelkit.operators.upsert import as_versions, latest_versions, panel_upsert
+from panelkit.operators.upsert import before_corrections, panel_upsert, upsert_with_previous
 from panelkit.session import new_table_path, write_table
 from panelkit.sources.csv_export import read_csv_export
 from panelkit.sources.panel import as_date, panel_path, read_panel, read_raw_panel, type_panel
@@ -106,13 +106,14 @@ DASHBOARD_TABLES = {
 def dashboard_refresh(spark: SparkSession, panel: DataFrame, corrections: DataFrame, output: str | None = None) -> DataFrame:
     """Merge corrections, rebuild the dashboard's tables and count what changed in each.
 
-    Writes ``panel`` (the merged one) and the rebuilt tables into folders under
-    ``output``.  One row per table: table_name, row_count, added, removed, changed.
+    Writes ``panel`` (the merged one, with the rows that corrections replaced beside
+    theirs) and the rebuilt tables into folders under ``output``.  One row per table:
+    table_name, row_count, added, removed, changed.
     """
     folder = output or new_table_path(spark, "dashboard")
-    before = write_table(latest_versions(as_versions(panel)), spark, "panel-before")
-    # The corrections meet one row per key, since no other panel row could still win.
-    after = write_table(panel_upsert(before, corrections), spark, "panel", f"{folder}/panel")
+    # Both panels come from one merge: choosing among wide rows and writing them is most of the work.
+    after = write_table(upsert_with_previous(panel, corrections), spark, "panel", f"{folder}/panel")
+    before = before_corrections(after)
     counts = []
     for name, (keys, build) in DASHBOARD_TABLES.items():
         rebuilt = write_table(build(after), spark, name, f"{folder}/{name}")

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
-from panelkit.operators.upsert import UPSERT_COLUMNS, panel_upsert
+from panelkit.operators.upsert import (UPSERT_COLUMNS, as_versions, before_corrections, latest_versions, panel_upsert,
+                                       upsert_with_previous)
 from panelkit.sources.panel import read_panel
 from panelkit.sources.tables import read_corrections
 from tests.compare import assert_same
@@ -39,3 +40,13 @@ K,C,k,2021-01-03,12""")
     assert row["total_cases"] == 30.0 and row["source"] == "correction" and row["delivery_id"] == 1
     only_panel = panel_upsert(panel, fixes.where(F.lit(False))).first()
     assert only_panel["total_cases"] == 12.0 and only_panel["source"] == "panel"
+
+
+def test_one_merge_yields_the_panel_before_and_after(spark, odd, tmp_path):
+    panel, fixes = read_panel(spark, odd), read_corrections(spark, odd)
+    upsert_with_previous(panel, fixes).write.parquet(str(tmp_path / "merged"))
+    merged = spark.read.parquet(str(tmp_path / "merged"))
+    assert_same(merged.select(*UPSERT_COLUMNS), panel_upsert(panel, fixes).toPandas())
+    assert_same(before_corrections(merged), latest_versions(as_versions(panel)).toPandas())
+    # Merged again, the corrections replace nothing and add nothing.
+    assert upsert_with_previous(merged.select(*UPSERT_COLUMNS), fixes).where("added or previous is not null").count() == 0
