@@ -73,3 +73,17 @@ def test_csv_export_reads_as_text(spark, tmp_path):
     assert first["total_cases"] is None  # "1,100" is not a decimal number
     cora = [r for r in rows if r["location"] == "Cora"][0]
     assert cora["total_deaths"] is None and cora["population"] == 0.0
+
+
+def test_number_parse_is_written_once_for_all_columns(spark):
+    from panelkit.sources.panel import NUMERIC_COLUMNS, TYPED_PANEL_SCHEMA, type_panel
+    # made-up cells: each column holds its own position, some of them spoilt
+    cells = {c: {3: "1d", 5: "1e999", 7: ""}.get(i, f" {i}.5 ") for i, c in enumerate(NUMERIC_COLUMNS)}
+    raw = raw_panel(spark).limit(1).withColumns({c: F.lit(v) for c, v in cells.items()})
+    typed = type_panel(raw)
+    assert typed.schema == TYPED_PANEL_SCHEMA
+    row = typed.first()
+    assert [row[c] for c in NUMERIC_COLUMNS] == [None if i in (3, 5, 7) else i + 0.5 for i in range(len(NUMERIC_COLUMNS))]
+    # One pattern for numbers and one for dates: spelled out for every column, they make slow code.
+    plan = type_panel(raw_panel(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 2
